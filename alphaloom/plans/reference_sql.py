@@ -447,6 +447,14 @@ FROM requested r LEFT JOIN stats s USING (symbol) LEFT JOIN feats f USING (symbo
 
 MERGE_BAR_FILES_SQL = "SELECT date, open, high, low, close, volume, name AS \"Name\" FROM bar_lines"
 
+RUN_HEALTH_SQL = r"""
+SELECT run_id, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'error') AS failed,
+       CAST(coalesce(sum(rows_written) FILTER (WHERE status = 'ok'), 0) AS BIGINT) AS ok_rows,
+       min(started_at) AS first_started_at, max(started_at) AS last_started_at
+FROM (SELECT DISTINCT ON (attempt_id) * FROM fetch_log) a
+GROUP BY run_id"""
+
 # Job name -> reference SQL, for the jobs whose result the SQL states exactly.
 REFERENCE_SQL = {
     "load_bar_lines": LOAD_BAR_LINES_SQL,
@@ -473,4 +481,8 @@ REFERENCE_SQL = {
     "lag_screen_by_symbol": LAG_SCREEN_BY_SYMBOL_SQL,
     "universe_coverage": UNIVERSE_COVERAGE_SQL,
     "merge_bar_files": MERGE_BAR_FILES_SQL,
+    "stream_bar_ingest": CONSOLIDATE_BARS_SQL,
+    "stream_market_context": MARKET_CONTEXT_SQL,
+    "stream_features": BUILD_FEATURES_SQL,
+    "stream_fetch_monitor": RUN_HEALTH_SQL,
 }
