@@ -15,9 +15,18 @@ from alphaloom.schema import BEAR_THRESHOLD, BULL_THRESHOLD, EPS, PERIODS_PER_YE
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+# White space stripped from both ends of ticker text: blank, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (not only blanks).
+
+    ``btrim`` over a character set runs several times faster than a regular
+    expression on every line.
+    """
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
 
 
 def normalize_symbol(col: Column | str) -> Column:
