@@ -29,6 +29,7 @@ presets of one algorithm and are not numerically equal to other boosters.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
@@ -41,9 +42,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 SEED = 42
 CHECKPOINT_INTERVAL = 10
+# Presets fitted at once by :func:`fit_presets`.
+FIT_PARALLELISM = 4
 
 CLASSIFIERS = (
     "logistic_classifier",
@@ -141,33 +145,92 @@ def assemble(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features", handleInvalid="error").transform(df)
 
 
-def fit_classifier(name: str, train: DataFrame, cols: Sequence[str], label: str = "target_cls"):
-    """Fit classifier preset ``name`` on scaled training rows (columns ``cols``)."""
+def class_counts(train: DataFrame, label: str = "target_cls") -> tuple[int, int]:
+    """Numbers of label-1 and other training rows, from one aggregate."""
     counts = train.agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     ).first()
-    pos, neg = int(counts["pos"]), int(counts["neg"])
-    data = assemble(train, cols).select(
-        "features", F.col(label).cast("double").alias("label")
-    )
-    data = data.withColumn("weight", class_weight_column(CLASS_WEIGHTING[name], pos, neg))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    return int(counts["pos"]), int(counts["neg"])
+
+
+def classifier_data(
+    name: str, train: DataFrame, cols: Sequence[str], counts: tuple[int, int], label: str = "target_cls"
+) -> DataFrame:
+    """Assembled ``features``, ``label`` and the preset's class ``weight`` per training row."""
+    pos, neg = counts
+    data = assemble(train, cols).select("features", F.col(label).cast("double").alias("label"))
+    return data.withColumn("weight", class_weight_column(CLASS_WEIGHTING[name], pos, neg))
+
+
+def regressor_data(train: DataFrame, cols: Sequence[str], label: str = "target_alpha") -> DataFrame:
+    """Assembled ``features`` and ``label`` per training row."""
+    return assemble(train, cols).select("features", F.col(label).cast("double").alias("label"))
+
+
+def fit_classifier(name: str, train: DataFrame, cols: Sequence[str], label: str = "target_cls"):
+    """Fit classifier preset ``name`` on scaled training rows (columns ``cols``)."""
+    counts = class_counts(train, label)
+    data = classifier_data(name, train, cols, counts, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return make_classifier(name, rows=pos + neg).fit(data)
+        return make_classifier(name, rows=sum(counts)).fit(data)
     finally:
         data.unpersist()
 
 
 def fit_regressor(name: str, train: DataFrame, cols: Sequence[str], label: str = "target_alpha"):
     """Fit regressor preset ``name`` on scaled training rows (columns ``cols``)."""
-    data = assemble(train, cols).select("features", F.col(label).cast("double").alias("label"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = regressor_data(train, cols, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return make_regressor(name).fit(data)
     finally:
         data.unpersist()
 
 
+def fit_presets(
+    train: DataFrame,
+    cols: Sequence[str],
+    classifiers: Sequence[str],
+    regressors: Sequence[str],
+    parallelism: int = FIT_PARALLELISM,
+) -> dict:
+    """Fit several presets on the same training rows, ``parallelism`` at a time.
+
+    Each training set is assembled and persisted once and shared by every fit
+    that reads it.  Fits are submitted from driver threads, as
+    ``CrossValidator(parallelism=...)`` does: boosted trees run many short
+    sequential jobs, so concurrent fits keep the executors busy.  Every fit is
+    seeded and independent, so the models equal those fitted one by one.
+    """
+    counts = class_counts(train) if classifiers else (0, 0)
+    cached: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(df)
+        return df
+
+    tasks = {}
+    for name in dict.fromkeys(classifiers):
+        data = keep(classifier_data(name, train, cols, counts))
+        tasks[name] = (make_classifier(name, rows=sum(counts)), data)
+    if regressors:
+        data = keep(regressor_data(train, cols))
+        for name in dict.fromkeys(regressors):
+            tasks[name] = (make_regressor(name), data)
+
+    def fit(item):
+        estimator, data = item
+        return estimator.fit(data)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = {name: pool.submit(inheritable_thread_target(fit), item) for name, item in tasks.items()}
+            return {name: future.result() for name, future in futures.items()}
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
 def predict_probability(model, df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Probability of label 1 for every row of ``df``, with the ``keep`` columns."""
     scored = model.transform(assemble(df, cols))

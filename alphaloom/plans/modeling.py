@@ -112,21 +112,26 @@ class ModelingRun:
     def scores(self) -> DataFrame:
         """The internal score table: every pair's prob and pred_alpha on test rows.
 
-        Each classifier and regressor is fitted once; models are saved below
-        the output folder and the table is written there and read back.
+        Each classifier and regressor is fitted once (several at a time); models
+        are saved below the output folder and the table is written there and
+        read back.
         """
         out = self._out()
         pairs = self.ctx.model_pairs.select("pair_order", "classifier", "regressor").collect()
+        pairs = sorted(pairs, key=lambda r: r["pair_order"])
         test = ml.assemble(self.test(self.full), self.z(FULL_FEATURES))
+        self.fitted = ml.fit_presets(
+            self.train(self.full),
+            self.z(FULL_FEATURES),
+            [p["classifier"] for p in pairs],
+            [p["regressor"] for p in pairs],
+        )
+        for name, model in self.fitted.items():
+            model.write().overwrite().save(f"{out}/models/{name}")
         parts = []
-        self.fitted = {}
-        for p in sorted(pairs, key=lambda r: r["pair_order"]):
-            clf = self.classifier(p["classifier"])
-            reg = self.regressor(p["regressor"])
-            clf.write().overwrite().save(f"{out}/models/{p['classifier']}")
-            reg.write().overwrite().save(f"{out}/models/{p['regressor']}")
-            self.fitted[p["classifier"]] = clf
-            self.fitted[p["regressor"]] = reg
+        for p in pairs:
+            clf = self.fitted[p["classifier"]].copy()
+            reg = self.fitted[p["regressor"]].copy()
             # Both models score the same assembled rows in one pass: no join.
             clf.setPredictionCol("cls_prediction")
             reg.setPredictionCol("pred_alpha")

@@ -22,6 +22,7 @@ from alphaloom.operators.models import (
     class_weight_column,
     feature_importance,
     fit_classifier,
+    fit_presets,
     fit_regressor,
     predict_alpha,
     predict_probability,
@@ -181,3 +182,22 @@ def test_return_quantiles_match_exact_order_statistics(spark):
             # percentile_approx returns an element at rank ceil(q * n) (1-based) when exact.
             k = max(1, int(np.ceil(q * len(rets))))
             assert got[date][col] == pytest.approx(rets[k - 1])
+
+
+def test_concurrent_fits_equal_one_by_one_fits(frames):
+    train, test = frames
+    classifiers = ["logistic_classifier", "forest_classifier"]
+    regressors = ["linear_regressor", "forest_regressor"]
+    together = fit_presets(train, COLS, classifiers, regressors, parallelism=4)
+    assert set(together) == set(classifiers + regressors)
+    for name in classifiers:
+        alone = fit_classifier(name, train, COLS)
+        a = {r["id"]: r["prob"] for r in predict_probability(alone, test, COLS, ["id"]).collect()}
+        b = {r["id"]: r["prob"] for r in predict_probability(together[name], test, COLS, ["id"]).collect()}
+        assert a.keys() == b.keys()
+        assert all(a[k] == pytest.approx(b[k], abs=1e-12) for k in a)
+    for name in regressors:
+        alone = fit_regressor(name, train, COLS)
+        a = {r["id"]: r["pred_alpha"] for r in predict_alpha(alone, test, COLS, ["id"]).collect()}
+        b = {r["id"]: r["pred_alpha"] for r in predict_alpha(together[name], test, COLS, ["id"]).collect()}
+        assert all(a[k] == pytest.approx(b[k], abs=1e-12) for k in a)
