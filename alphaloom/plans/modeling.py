@@ -116,6 +116,14 @@ class ModelingRun:
         are saved below the output folder and the table is written there and
         read back.
         """
+        return self.score_table(classifiers=True, regressors=True)
+
+    def score_table(self, classifiers: bool = True, regressors: bool = True) -> DataFrame:
+        """Score table of the pairs' classifiers, regressors or both.
+
+        A side that is not fitted gives NULL in its column (``prob`` or
+        ``pred_alpha``), so comparisons of one kind train only that kind.
+        """
         out = self._out()
         pairs = self.ctx.model_pairs.select("pair_order", "classifier", "regressor").collect()
         pairs = sorted(pairs, key=lambda r: r["pair_order"])
@@ -123,25 +131,33 @@ class ModelingRun:
         self.fitted = ml.fit_presets(
             self.train(self.full),
             self.z(FULL_FEATURES),
-            [p["classifier"] for p in pairs],
-            [p["regressor"] for p in pairs],
+            [p["classifier"] for p in pairs] if classifiers else [],
+            [p["regressor"] for p in pairs] if regressors else [],
         )
         for name, model in self.fitted.items():
             model.write().overwrite().save(f"{out}/models/{name}")
         parts = []
         for p in pairs:
-            clf = self.fitted[p["classifier"]].copy()
-            reg = self.fitted[p["regressor"]].copy()
+            scored = test
+            prob = F.lit(None).cast("double")
+            pred = F.lit(None).cast("double")
             # Both models score the same assembled rows in one pass: no join.
-            clf.setPredictionCol("cls_prediction")
-            reg.setPredictionCol("pred_alpha")
-            both = reg.transform(clf.transform(test))
+            if classifiers:
+                clf = self.fitted[p["classifier"]].copy()
+                clf.setPredictionCol("cls_prediction")
+                scored = clf.transform(scored)
+                prob = vector_to_array("probability")[1]
+            if regressors:
+                reg = self.fitted[p["regressor"]].copy()
+                reg.setPredictionCol("pred_alpha")
+                scored = reg.transform(scored)
+                pred = F.col("pred_alpha")
             parts.append(
-                both.select(
+                scored.select(
                     F.lit(int(p["pair_order"])).cast("bigint").alias("model"),
                     *_CARRIED,
-                    vector_to_array("probability")[1].alias("prob"),
-                    "pred_alpha",
+                    prob.alias("prob"),
+                    pred.alias("pred_alpha"),
                 )
             )
         table = parts[0]
@@ -213,13 +229,15 @@ def score_features_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def train_compare_classifiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the four classifiers and compare their signals on test rows."""
     ctx = ResearchContext(spark, tables_dir)
-    return scored.compare_classifiers(ModelingRun(ctx).scores, ctx.model_pairs)
+    scores = ModelingRun(ctx).score_table(classifiers=True, regressors=False)
+    return scored.compare_classifiers(scores, ctx.model_pairs)
 
 
 def train_compare_regressors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the four regressors and compare their predictions on test rows."""
     ctx = ResearchContext(spark, tables_dir)
-    return scored.compare_regressors(ModelingRun(ctx).scores, ctx.model_pairs)
+    scores = ModelingRun(ctx).score_table(classifiers=False, regressors=True)
+    return scored.compare_regressors(scores, ctx.model_pairs)
 
 
 def basic_feature_ledger(run: ModelingRun, model: int) -> DataFrame:
