@@ -254,8 +254,12 @@ def basic_feature_ledger(run: ModelingRun, model: int) -> DataFrame:
 
 
 def ablation_variants(run: ModelingRun) -> tuple[int, dict[str, DataFrame]]:
-    """The winner and the ledgers of its full, no-regime and basic-feature variants."""
-    scores = run.scores
+    """The winner and the ledgers of its full, no-regime and basic-feature variants.
+
+    The winner is chosen on portfolio results, which depend on the classifiers'
+    probabilities only, so the regressors are not trained here.
+    """
+    scores = run.score_table(classifiers=True, regressors=False)
     ledger = scored.backtest_ledger(scores).persist(StorageLevel.MEMORY_AND_DISK)
     model = bt.winner(bt.compare_portfolios(ledger, run.ctx.model_pairs))
     return model, {
@@ -268,7 +272,7 @@ def ablation_variants(run: ModelingRun) -> tuple[int, dict[str, DataFrame]]:
 def ablate_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The winner refit on the five basic features and backtested (variant 'basic')."""
     run = ModelingRun(ResearchContext(spark, tables_dir))
-    model = scored.winning_model(run.scores, run.ctx.model_pairs)
+    model = scored.winning_model(run.score_table(classifiers=True, regressors=False), run.ctx.model_pairs)
     return scored.variant_metrics(basic_feature_ledger(run, model), "basic", model)
 
 
