@@ -224,7 +224,8 @@ def fit_presets(
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            futures = {name: pool.submit(inheritable_thread_target(fit), item) for name, item in tasks.items()}
+            in_session = inheritable_thread_target(train.sparkSession)(fit)
+            futures = {name: pool.submit(in_session, item) for name, item in tasks.items()}
             return {name: future.result() for name, future in futures.items()}
     finally:
         for df in cached:
