@@ -38,9 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Larger neighbours of a node move to the smallest node it knows.
         known = links.union(links.select("low", "low"))
         upward = links.select(F.col("low").alias("node"), F.col("high").alias("other"))
-        moved = upward.join(
-            _lowest_neighbour(known).withColumnRenamed("high", "node"), "node"
-        ).select(F.col("other").alias("high"), F.col("lowest").alias("low"))
+        # The minima are written first: joined as a plain table, a node with very many links is
+        # split over several tasks.
+        lowest = cut_lineage(_lowest_neighbour(known).withColumnRenamed("high", "node"))
+        moved = upward.join(lowest, "node").select(F.col("other").alias("high"), F.col("lowest").alias("low"))
         # Smaller neighbours of a node, and the node itself, move to the smallest of them.
         joined = moved.join(_lowest_neighbour(moved), "high")
         links = cut_lineage(

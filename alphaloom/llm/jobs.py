@@ -12,11 +12,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.llm import exact_copies, mixing, packing, simhash, toxicity
+from alphaloom.llm import (
+    context_tree,
+    exact_copies,
+    languages,
+    lexicon_prints,
+    main_text,
+    mixing,
+    packing,
+    pseudonyms,
+    simhash,
+    toxicity,
+)
 from alphaloom.llm.texts import send_package
 
 #: Labelled documents with this remainder of a hash of their id are never trained on.
 TOXICITY_FOLDS = 5
+MODEL_FOLDS = 10
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +69,31 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its SimHash fingerprint and the group of near copies it belongs to."""
     found = simhash.near_copies(read(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's I-Match fingerprint, and how far it withstands a replaced second half."""
+    return lexicon_prints.edit_fingerprints(read(spark, tables_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced; set ``alphaloom.pseudonyms.key`` to a secret."""
+    key = spark.conf.get("alphaloom.pseudonyms.key", "not a secret")
+    return pseudonyms.pseudonymise(read(spark, tables_dir, "documents"), key)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is, by a context tree learned from nine tenths of them."""
+    held_out = toxicity.held_out(F.col("doc_id"), MODEL_FOLDS)
+    return context_tree.score_texts(read(spark, tables_dir, "documents"), held_out)
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every page and its probability."""
+    return languages.identify_languages(read(spark, tables_dir, "pages"), read(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = main_text.extract_main_text(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
