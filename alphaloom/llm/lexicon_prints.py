@@ -33,9 +33,9 @@ OUTPUT_ROWS = 1_000
 
 
 def term_hashes(text: str) -> np.ndarray:
-    """Sorted hashes of the distinct words of a text."""
+    """Sorted 40-bit hashes of the distinct words of a text."""
     words = set(ascii_words(text.encode()))
-    return np.unique(np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words)))
+    return np.unique(np.fromiter((xxhash.xxh64_intdigest(w) >> 24 for w in words), np.uint64, len(words)))
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
