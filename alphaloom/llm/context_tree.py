@@ -30,7 +30,7 @@ SMALLEST_SHARE = 2.0**-19
 #: Words with this share of the training tokens travel with the model; others are joined.
 FREQUENT_SHARE = 2.0**-17
 END = b"\n"
-BYTES_AT_ONCE = 6_000_000
+BYTES_AT_ONCE = 3_000_000
 
 
 def as_stream(words: list[bytes]) -> bytes:
@@ -48,11 +48,33 @@ def grams(streams: list[bytes]) -> np.ndarray:
     starts = np.cumsum([0] + [len(s) + DEPTH for s in streams[:-1]])
     for i in range(DEPTH):
         inside[starts + i] = False
-    at = np.flatnonzero(inside)
-    codes = data[at].astype(np.uint64)
+    wide = data.astype(np.uint64)
+    codes = wide.copy()
     for i in range(1, DEPTH + 1):
-        codes |= data[at - i].astype(np.uint64) << np.uint64(8 * i)
-    return codes
+        codes[i:] |= wide[:-i] << np.uint64(8 * i)
+    return codes[inside]
+
+
+def distinct(codes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(codes)
+    return ordered[np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)]]
+
+
+def look_up(keys: np.ndarray, values: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The value of each code, given those of all distinct codes in order.
+
+    A hashed slot finds nearly all; codes whose slot another key took are searched for.
+    """
+
+    def slot(x: np.ndarray) -> np.ndarray:
+        return x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)
+
+    table = np.zeros(1 << 22, np.int32)
+    table[slot(keys)] = np.arange(len(keys))
+    at = table[slot(codes)]
+    missed = np.flatnonzero(keys[at] != codes)
+    at[missed] = np.searchsorted(keys, codes[missed])
+    return values[at]
 
 
 def at_depth(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -240,9 +262,10 @@ def score_texts(
             at = 0
             for texts in _portions(ascii_words(t.as_py()) for t in batch["text"]):
                 streams = [as_stream(w) for w in texts]
-                codes, back = np.unique(grams(streams), return_inverse=True)
-                ends = np.cumsum([len(s) for s in streams])
-                scores = np.add.reduceat(tree.log10(codes)[back], ends - [len(s) for s in streams])
+                codes = grams(streams)
+                keys = distinct(codes)
+                sizes = np.array([len(s) for s in streams])
+                scores = np.add.reduceat(look_up(keys, tree.log10(keys), codes), np.cumsum(sizes) - sizes)
                 tokens, seen, base, left = [], [], [], []
                 for words_ in texts:
                     counts = Counter(words_)
