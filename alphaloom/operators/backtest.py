@@ -58,6 +58,7 @@ def backtest(
     cost: float | str | Column = COST_PER_SIDE,
     execution_lag: int | str | Column = 0,
     fixed_threshold: float | None = None,
+    lags: Sequence[int] = (),
     keys: Sequence[str] = ("model",),
 ) -> DataFrame:
     """Long/flat ledger over tail rows, per (keys, symbol) by date.
@@ -72,7 +73,8 @@ def backtest(
     * drawdown = (equity - running peak) / (running peak + 1e-9).
 
     Any of the thresholds, cost and lag may name a column, which lets one
-    call evaluate a whole parameter grid.
+    call evaluate a whole parameter grid.  For a lag column, ``lags`` lists the
+    values it takes.
     """
     part = [*keys, "symbol"]
     w = Window.partitionBy(*part).orderBy("date")
@@ -86,12 +88,7 @@ def backtest(
         position = F.lag("signal", execution_lag, 0).over(w) if execution_lag > 0 else F.col("signal")
         df = df.withColumn("position", position.cast("int"))
     else:
-        # A lag that varies by grid point: choose among the fixed lags 0.._MAX_EXECUTION_LAG.
-        lag_col = _col_or_lit(execution_lag)
-        position = F.col("signal")
-        for k in range(1, _MAX_EXECUTION_LAG + 1):
-            position = F.when(lag_col == k, F.lag("signal", k, 0).over(w)).otherwise(position)
-        df = df.withColumn("position", position.cast("int"))
+        df = df.withColumn("position", lagged_signal(_col_or_lit(execution_lag), lags, w))
     df = df.withColumn(
         "trade", (F.col("position") != F.lag("position", 1, 0).over(w)).cast("int")
     )
@@ -111,8 +108,15 @@ def backtest(
     return df.select(*extra, *[c for c in LEDGER_COLUMNS if c in df.columns])
 
 
-# Largest execution lag supported when the lag is given as a column.
-_MAX_EXECUTION_LAG = 5
+def lagged_signal(lag: Column, lags: Sequence[int], by_date) -> Column:
+    """The signal ``lag`` rows earlier, 0 when there is none; ``lags`` lists all values of ``lag``."""
+    if not lags or min(lags) < 0:
+        raise ValueError("lags must list every execution lag asked for, each 0 or more")
+    position = F.raise_error(F.lit("an execution lag is not among those listed")).cast("int")
+    for k in sorted(set(lags)):
+        earlier = F.lag("signal", k, 0).over(by_date) if k else F.col("signal")
+        position = F.when(lag == k, earlier).otherwise(position)
+    return position.cast("int")
 
 
 def portfolio_curve(ledger: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
@@ -196,20 +200,22 @@ def pick_best(metrics: DataFrame, pairs: DataFrame) -> DataFrame:
     return named.withColumn("is_best", (F.row_number().over(w) == 1) & valid)
 
 
+PORTFOLIO_COLUMNS = [
+    "model",
+    "pair_name",
+    "rows",
+    "total_return",
+    "annual_return",
+    "sharpe",
+    "max_drawdown",
+    "max_capital_loss",
+    "is_best",
+]
+
+
 def compare_portfolios(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
     """Portfolio return, Sharpe and drawdowns per model, with the winner flagged."""
-    metrics = curve_metrics(portfolio_curve(ledger))
-    return pick_best(metrics, pairs).select(
-        "model",
-        "pair_name",
-        "rows",
-        "total_return",
-        "annual_return",
-        "sharpe",
-        "max_drawdown",
-        "max_capital_loss",
-        "is_best",
-    )
+    return pick_best(curve_metrics(portfolio_curve(ledger)), pairs).select(*PORTFOLIO_COLUMNS)
 
 
 def winner(portfolio_metrics: DataFrame) -> int | None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import normalize_symbol
-from alphaloom.schema import BARS_COLUMNS, PRICE_COLUMNS
+from alphaloom.schema import PRICE_COLUMNS
 
 # Preference order for the line kept per (symbol, date): latest fetch, then
 # greatest run, then greatest close, volume, open, high, low; NULL ranks lowest.
@@ -42,13 +42,7 @@ def consolidate_bars(valid_lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_bar_state(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into ``existing`` by (symbol, date): updated keys are replaced."""
-    kept = existing.join(updates.select("symbol", "date"), ["symbol", "date"], "left_anti")
-    return kept.unionByName(updates.select(*BARS_COLUMNS))
-
-
-def revision_audit(valid_lines: DataFrame, bars: DataFrame) -> DataFrame:
+def revision_audit(valid_lines: DataFrame) -> DataFrame:
     """Keys whose lines disagree: versions, fetches, close range and the close kept.
 
     Distinct value tuples are counted with NULLs comparing equal (a struct of
@@ -60,11 +54,9 @@ def revision_audit(valid_lines: DataFrame, bars: DataFrame) -> DataFrame:
         F.count_distinct("fetched_at").alias("fetches"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
+        F.max(F.struct(*LINE_PREFERENCE))["close"].alias("kept_close"),
     )
-    restated = per_key.where(F.col("versions") > 1)
-    return restated.join(
-        bars.select("symbol", "date", F.col("close").alias("kept_close")), ["symbol", "date"], "left"
-    ).select("symbol", "date", "versions", "fetches", "min_close", "max_close", "kept_close")
+    return per_key.where(F.col("versions") > 1)
 
 
 def bar_quality_report(bars: DataFrame, drop_threshold: float = -0.25) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import regime_signal, sharpe
+from alphaloom.operators.backtest import lagged_signal
 from alphaloom.schema import BEAR_THRESHOLD, BULL_THRESHOLD, EPS, PERIODS_PER_YEAR
 
 
@@ -53,6 +54,24 @@ def compare_classifiers(test_scores: DataFrame, pairs: DataFrame) -> DataFrame:
     ).select("model", "pair_name", "rows", "accuracy", "precision", "pooled_sharpe")
 
 
+def classifier_lag_comparison(test_scores: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """Pooled Sharpe ratio per model and execution lag, without costs and flat rows included.
+
+    The position is the signal ``execution_lag`` rows earlier on the ticker's test rows.
+    """
+    by_date = Window.partitionBy("execution_lag", "model", "symbol").orderBy("date")
+    grid = test_scores.withColumn("signal", regime_signal("prob", "market_regime", BULL_THRESHOLD, BEAR_THRESHOLD)).withColumn(
+        "execution_lag", F.explode(F.array(*[F.lit(int(x)).cast("int") for x in lags]))
+    )
+    placed = grid.withColumn("position", lagged_signal(F.col("execution_lag"), lags, by_date))
+    earned = F.col("position") * F.col("daily_return")
+    return placed.groupBy("model", "execution_lag").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.col("position").cast("double")).alias("long_share"),
+        sharpe(F.avg(earned), F.stddev_pop(earned), PERIODS_PER_YEAR, EPS).alias("pooled_sharpe"),
+    )
+
+
 def per_symbol_classifier_metrics(test_scores: DataFrame) -> DataFrame:
     """The classifier comparison per (model, symbol), with the share of long rows."""
     return classifier_metrics(test_scores, by=("model", "symbol")).select(
@@ -89,21 +108,6 @@ def compare_regressors(test_scores: DataFrame, pairs: DataFrame) -> DataFrame:
     ).select("model", "pair_name", "rows", "r2", "mae", "rmse")
 
 
-def pair_predictions(probs: DataFrame, preds: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each classifier's probability beside its paired regressor's prediction.
-
-    ``probs`` holds (classifier, symbol, date, prob) and ``preds`` holds
-    (regressor, symbol, date, pred_alpha).  The four-row pair registry is
-    broadcast; the two score tables meet in one equi-join on their keys.
-    """
-    reg = F.broadcast(pairs.select("pair_order", "pair_name", "classifier", "regressor"))
-    left = probs.join(reg, "classifier")
-    joined = left.join(preds, ["regressor", "symbol", "date"])
-    return joined.select(
-        "pair_order", "pair_name", "classifier", "regressor", "symbol", "date", "prob", "pred_alpha"
-    )
-
-
 def minmax_score(
     scores: DataFrame, margin: str = "margin", by: Sequence[str] = ("model", "symbol")
 ) -> DataFrame:
@@ -114,7 +118,8 @@ def minmax_score(
     """
     by = list(by)
     bounds = scores.groupBy(*by).agg(F.min(margin).alias("_lo"), F.max(margin).alias("_hi"))
-    joined = scores.join(bounds, by)
+    # A table of bounds has few rows where batches are large, so those rows need not move.
+    joined = scores.join(F.broadcast(bounds) if "symbol" not in by else bounds, by)
     score = F.when(
         F.col("_hi") > F.col("_lo"),
         (F.col(margin) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")),

@@ -14,22 +14,14 @@ from alphaloom.functions.columns import pearson, self_correlation
 from alphaloom.operators.bars import drop_incomplete
 from alphaloom.schema import BAR_COLUMNS, EPS, FEATURE_COLUMNS, LAGS, ROLLING_WINDOW
 
-# Size bound under which the per-date market table is broadcast to the bars.
-MARKET_BROADCAST_MAX_ROWS = 2_000_000
-
 
 def attach_market(bars: DataFrame, market: DataFrame, columns: list[str]) -> DataFrame:
     """Left-join market columns by exact date.
 
-    The market table has one row per trading date.  It is broadcast only when
-    its counted size is below :data:`MARKET_BROADCAST_MAX_ROWS`; otherwise the
-    join is left to a shuffle.  Callers pass a persisted or checkpointed market
-    so that the count is cheap.
+    The market table has one row per trading date, whatever the number of
+    tickers, so it is broadcast: 260 rows a year.
     """
-    side = market.select("date", *columns)
-    if market.count() <= MARKET_BROADCAST_MAX_ROWS:
-        side = F.broadcast(side)
-    return bars.join(side, "date", "left")
+    return bars.join(F.broadcast(market.select("date", *columns)), "date", "left")
 
 
 def _log_return(close: str = "close") -> F.Column:

@@ -32,9 +32,9 @@ def latest_attempts(attempts: DataFrame) -> DataFrame:
     )
 
 
-def missing_symbols(requested: DataFrame, bars: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Requested tickers with no consolidated bar, with their download history."""
-    have = bars.select("symbol").distinct()
+def missing_symbols(requested: DataFrame, lines: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Requested tickers without a valid line, so without a bar, and their download history."""
+    have = lines.select("symbol").distinct()
     missing = requested.join(have, "symbol", "left_anti")
     history = latest_attempts(distinct_attempts(fetch_log))
     return missing.join(history, "symbol", "left").select(

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.schema import ROLLING_WINDOW
+from alphaloom.session import written
 
 MARKET_COLUMNS = ["date", "market_return", "market_close", "market_ma20", "market_regime"]
 
@@ -74,7 +75,7 @@ def approx_market_breadth(bars: DataFrame, lg_config_k: int = 12) -> DataFrame:
             "close_sketch"
         ),
     )
-    per_date = per_date.persist()
+    per_date = written(per_date, "breadth")
     dated = per_date.select(
         "date",
         F.hll_sketch_estimate("all_sketch").alias("tickers"),

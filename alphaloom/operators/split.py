@@ -126,3 +126,47 @@ def target_corr(train: DataFrame, cols: list[str] = FULL_FEATURES, target: str =
     long = wide.selectExpr(f"stack({len(names)}, {stack}) as (feature, corr)")
     w = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("feature"))
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def walk_forward_split(features: DataFrame, folds: int = 4) -> DataFrame:
+    """Rolling-origin folds: (fold, symbol, date, row_no, split).
+
+    A ticker's rows fall into ``folds + 1`` parts by date.  Fold k trains on the first k
+    parts and tests on the next one; later rows are not in it.
+    """
+    w = Window.partitionBy("symbol")
+    numbered = features.select(
+        "symbol",
+        "date",
+        F.row_number().over(w.orderBy("date")).cast("int").alias("row_no"),
+        F.count(F.lit(1)).over(w).alias("n"),
+    ).withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+    train, test = (F.floor((F.col("fold") + i) * F.col("n") / (folds + 1)) for i in (0, 1))
+    return numbered.where(F.col("row_no") <= test).select(
+        "fold", "symbol", "date", "row_no", F.when(F.col("row_no") <= train, "train").otherwise("test").alias("split")
+    )
+
+
+def feature_drift(split: DataFrame, cols: list[str] = FULL_FEATURES) -> DataFrame:
+    """Mean and population standard deviation of each feature on training and on test rows.
+
+    One row per (scope, symbol, feature): scope 'symbol' for every ticker, scope 'pooled'
+    with symbol 'ALL' over all rows.
+    """
+    long = split.select(
+        "symbol",
+        "split",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols])).alias("f"),
+    ).select("symbol", "split", "f.*")
+    statistics = []
+    for part in ("train", "test"):
+        x = F.when(F.col("split") == part, F.col("x"))
+        statistics += [
+            F.count_if(F.col("split") == part).alias(f"{part}_rows"),
+            F.avg(x).alias(f"{part}_mean"),
+            F.stddev_pop(x).alias(f"{part}_std"),
+        ]
+    columns = ["scope", "symbol", "feature", "train_rows", "test_rows", "train_mean", "train_std", "test_mean", "test_std"]
+    own = long.groupBy("symbol", "feature").agg(*statistics).withColumn("scope", F.lit("symbol"))
+    pooled = long.groupBy("feature").agg(*statistics).withColumns({"scope": F.lit("pooled"), "symbol": F.lit("ALL")})
+    return own.select(*columns).unionByName(pooled.select(*columns))

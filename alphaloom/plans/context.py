@@ -2,15 +2,15 @@
 
 Every job reads the landed tables of one folder and derives the same chain:
 valid lines -> consolidated bars -> market -> features -> split.  The context
-builds each link once and keeps the small or often-reused ones persisted, so
-a job that needs several of them scans the landed lines only once.
+builds each link once.  Links that several others read are written to a folder
+of this run and read back, so the landed lines are scanned once and nothing stays
+cached for later runs.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from alphaloom.operators.bars import consolidate_bars, drop_incomplete, listed_s
 from alphaloom.operators.features import build_features
 from alphaloom.operators.market import market_context
 from alphaloom.operators.split import chrono_split
+from alphaloom.session import written
 from alphaloom.sources.bar_files import load_bar_lines
 from alphaloom.sources.tables import (
     read_bar_lines,
@@ -56,15 +57,20 @@ class ResearchContext:
     def valid_lines(self) -> DataFrame:
         return load_bar_lines(self.lines)
 
+    @cached_property
+    def latest_bars(self) -> DataFrame:
+        """Consolidated bars as a plan, so that filters on ticker or date reach the scan."""
+        return consolidate_bars(self.valid_lines)
+
     @cached_property
     def bars(self) -> DataFrame:
-        """Consolidated bars; persisted because market and features both read them."""
-        return consolidate_bars(self.valid_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        """Consolidated bars, written because market and features both read them."""
+        return written(self.latest_bars, "bars")
 
     @cached_property
     def market(self) -> DataFrame:
-        """Per-date market table (bounded by the calendar); persisted for broadcast checks."""
-        return market_context(self.bars).persist(StorageLevel.MEMORY_AND_DISK)
+        """Per-date market table."""
+        return written(market_context(self.bars), "market")
 
     @cached_property
     def clean_bars(self) -> DataFrame:
@@ -72,12 +78,12 @@ class ResearchContext:
 
     @cached_property
     def features(self) -> DataFrame:
-        return build_features(self.clean_bars, self.market).persist(StorageLevel.MEMORY_AND_DISK)
+        return build_features(self.clean_bars, self.market)
 
     @cached_property
     def split(self) -> DataFrame:
         """Features with row_no, split and in_tail columns."""
-        return chrono_split(self.features).persist(StorageLevel.MEMORY_AND_DISK)
+        return written(chrono_split(self.features), "split")
 
     @cached_property
     def traded(self) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from alphaloom.operators.split import apply_scaler, fit_scaler
 from alphaloom.plans import scored
 from alphaloom.plans.context import ResearchContext
 from alphaloom.schema import BASIC_FEATURES, FULL_FEATURES
-from alphaloom.session import cut_lineage, work_dir, write_table
+from alphaloom.session import cut_lineage, work_dir, write_table, written
 
 SCORE_TABLE_COLUMNS = [
     "model",
@@ -260,7 +259,7 @@ def ablation_variants(run: ModelingRun) -> tuple[int, dict[str, DataFrame]]:
     probabilities only, so the regressors are not trained here.
     """
     scores = run.score_table(classifiers=True, regressors=False)
-    ledger = scored.backtest_ledger(scores).persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = written(scored.backtest_ledger(scores), "ledger")
     model = bt.winner(bt.compare_portfolios(ledger, run.ctx.model_pairs))
     return model, {
         "full": ledger.where(F.col("model") == model),

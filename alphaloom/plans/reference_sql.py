@@ -455,6 +455,28 @@ SELECT run_id, count(*) AS attempts,
 FROM (SELECT DISTINCT ON (attempt_id) * FROM fetch_log) a
 GROUP BY run_id"""
 
+WALK_FORWARD_SPLIT_SQL = (
+    "WITH " + SPLIT_CTE + r""",
+sized AS (SELECT *, count(*) OVER (PARTITION BY symbol) AS n FROM split)
+SELECT CAST(k AS INTEGER) AS fold, symbol, date, row_no,
+       CASE WHEN row_no <= k * n // 5 THEN 'train' ELSE 'test' END AS split
+FROM sized, range(1, 5) folds(k)
+WHERE row_no <= (k + 1) * n // 5"""
+)
+
+FEATURE_DRIFT_SQL = (
+    "WITH " + SPLIT_CTE + ",\nvalues_ AS (\n  "
+    + "\n  UNION ALL ".join(f"SELECT symbol, split, '{c}' AS feature, {c}::DOUBLE AS x FROM split" for c in _FEATURES)
+    + r"""
+)
+SELECT CASE WHEN grouping(symbol) = 1 THEN 'pooled' ELSE 'symbol' END AS scope,
+       CASE WHEN grouping(symbol) = 1 THEN 'ALL' ELSE symbol END AS symbol, feature,
+       count(*) FILTER (WHERE split = 'train') AS train_rows, count(*) FILTER (WHERE split = 'test') AS test_rows,
+       avg(x) FILTER (WHERE split = 'train') AS train_mean, stddev_pop(x) FILTER (WHERE split = 'train') AS train_std,
+       avg(x) FILTER (WHERE split = 'test') AS test_mean, stddev_pop(x) FILTER (WHERE split = 'test') AS test_std
+FROM values_ GROUP BY GROUPING SETS ((symbol, feature), (feature))"""
+)
+
 # Job name -> reference SQL, for the jobs whose result the SQL states exactly.
 REFERENCE_SQL = {
     "load_bar_lines": LOAD_BAR_LINES_SQL,
@@ -481,6 +503,8 @@ REFERENCE_SQL = {
     "lag_screen_by_symbol": LAG_SCREEN_BY_SYMBOL_SQL,
     "universe_coverage": UNIVERSE_COVERAGE_SQL,
     "merge_bar_files": MERGE_BAR_FILES_SQL,
+    "walk_forward_split": WALK_FORWARD_SPLIT_SQL,
+    "feature_drift": FEATURE_DRIFT_SQL,
     "stream_bar_ingest": CONSOLIDATE_BARS_SQL,
     "stream_market_context": MARKET_CONTEXT_SQL,
     "stream_features": BUILD_FEATURES_SQL,

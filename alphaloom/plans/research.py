@@ -15,9 +15,11 @@ from alphaloom.operators.market import approx_market_breadth, approx_return_quan
 from alphaloom.operators.split import (
     class_balance,
     feature_corr,
+    feature_drift,
     scale_features,
     split_table,
     target_corr,
+    walk_forward_split,
 )
 from alphaloom.plans.context import ResearchContext
 
@@ -49,6 +51,16 @@ def train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_table(ResearchContext(spark, tables_dir).split)
 
 
+def walk_forward_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and test rows per ticker in four chronological folds."""
+    return walk_forward_split(ResearchContext(spark, tables_dir).features)
+
+
+def feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feature's mean and spread on training rows against those on test rows."""
+    return feature_drift(ResearchContext(spark, tables_dir).split)
+
+
 def class_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training label counts and balanced class weights."""
     return class_balance(ResearchContext(spark, tables_dir).train_rows())
@@ -71,18 +83,18 @@ def target_corr_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_market_breadth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct tickers per date and overall."""
-    return approx_market_breadth(ResearchContext(spark, tables_dir).bars)
+    return approx_market_breadth(ResearchContext(spark, tables_dir).latest_bars)
 
 
 def approx_return_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate cross-sectional quartiles of daily ticker returns per date."""
-    return approx_return_quantiles(ResearchContext(spark, tables_dir).bars)
+    return approx_return_quantiles(ResearchContext(spark, tables_dir).latest_bars)
 
 
 def missing_symbols_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Universe tickers without any bar, with their download history."""
     ctx = ResearchContext(spark, tables_dir)
-    return missing_symbols(ctx.universe, ctx.bars, ctx.fetch_log)
+    return missing_symbols(ctx.universe, ctx.valid_lines, ctx.fetch_log)
 
 
 def retry_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:

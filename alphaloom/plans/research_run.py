@@ -9,7 +9,6 @@ model comparison the research reports, one row per pair.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +16,8 @@ from alphaloom.operators import backtest as bt
 from alphaloom.operators import evaluation as ev
 from alphaloom.operators.bars import select_universe
 from alphaloom.operators.features import lag_screen
-from alphaloom.operators.split import feature_corr, target_corr
+from alphaloom.operators.market import market_context
+from alphaloom.operators.split import chrono_split, feature_corr, target_corr
 from alphaloom.plans import scored
 from alphaloom.plans.context import ResearchContext
 from alphaloom.plans.modeling import ModelingRun, basic_feature_ledger, importance_table
@@ -38,10 +38,10 @@ def research_run_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     # Ingest: validate and quarantine lines, then consolidate from the written valid lines.
     valid, _quarantine = split_bar_lines_to_tables(ctx.lines, f"{out}/lines")
     ctx.valid_lines = valid
-    bars = write_table(ctx.bars, f"{out}/bars")
-    ctx.bars = bars.persist(StorageLevel.MEMORY_AND_DISK)
-    write_table(ctx.market, f"{out}/market")
-    write_table(ctx.split, f"{out}/features")
+    bars = write_table(ctx.latest_bars, f"{out}/bars")
+    ctx.bars = bars
+    ctx.market = write_table(market_context(bars), f"{out}/market")
+    ctx.split = write_table(chrono_split(ctx.features), f"{out}/features")
 
     # Diagnostics that need no model.
     write_table(lag_screen(select_universe(ctx.bars, ctx.traded), ctx.market), f"{out}/lag_screen")

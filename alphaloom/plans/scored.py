@@ -13,13 +13,14 @@ whether the scores came from trained models or from a fixed stand-in.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alphaloom.functions.columns import sharpe
 from alphaloom.operators import backtest as bt
 from alphaloom.operators import evaluation as ev
 from alphaloom.schema import COST_PER_SIDE
+from alphaloom.session import written
 
 SCORE_COLUMNS = [
     "model",
@@ -75,7 +76,7 @@ def portfolio_curves(scores: DataFrame) -> DataFrame:
 
 def symbol_summary(scores: DataFrame, pairs: DataFrame, market: DataFrame) -> DataFrame:
     """The winner's per-ticker annual return and terminal excess, plus the portfolio row."""
-    ledger = backtest_ledger(scores).persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = written(backtest_ledger(scores), "ledger")
     model = bt.winner(bt.compare_portfolios(ledger, pairs))
     return bt.symbol_summary(ledger, market, model)
 
@@ -110,7 +111,7 @@ def execution_lag_comparison(scores: DataFrame, lags=EXECUTION_LAGS) -> DataFram
     grid = tail(scores).withColumn(
         "execution_lag", F.explode(F.array(*[F.lit(int(x)).cast("int") for x in lags]))
     )
-    ledger = bt.backtest(grid, execution_lag="execution_lag", keys=("model", "execution_lag"))
+    ledger = bt.backtest(grid, execution_lag="execution_lag", lags=lags, keys=("model", "execution_lag"))
     metrics = bt.curve_metrics(bt.portfolio_curve(ledger, ("model", "execution_lag")), ("model", "execution_lag"))
     return metrics.select("model", "execution_lag", "annual_return", "sharpe", "max_drawdown", "final_equity")
 
@@ -119,7 +120,7 @@ def cost_sensitivity(scores: DataFrame, costs=COST_GRID) -> DataFrame:
     """Portfolio results per model over a grid of per-side costs, with trade counts."""
     grid = tail(scores).withColumn("cost", F.explode(F.array(*[F.lit(float(c)) for c in costs])))
     keys = ("model", "cost")
-    ledger = bt.backtest(grid, cost="cost", keys=keys).persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = written(bt.backtest(grid, cost="cost", keys=keys), "ledger")
     trades = ledger.groupBy(*keys).agg(F.sum("trade").cast("bigint").alias("trades"))
     metrics = bt.curve_metrics(bt.portfolio_curve(ledger, keys), keys)
     return metrics.join(trades, list(keys)).select(
@@ -134,7 +135,7 @@ def threshold_grid(scores: DataFrame, bulls=THRESHOLD_GRID, bears=THRESHOLD_GRID
         "*", F.col("_g.bull").alias("bull"), F.col("_g.bear").alias("bear")
     ).drop("_g")
     keys = ("model", "bull", "bear")
-    ledger = bt.backtest(grid, bull="bull", bear="bear", keys=keys).persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = written(bt.backtest(grid, bull="bull", bear="bear", keys=keys), "ledger")
     long_share = ledger.groupBy(*keys).agg(F.avg(F.col("signal").cast("double")).alias("long_share"))
     metrics = bt.curve_metrics(bt.portfolio_curve(ledger, keys), keys)
     return metrics.join(long_share, list(keys)).select(
@@ -156,7 +157,7 @@ def per_symbol_classifier_metrics(scores: DataFrame) -> DataFrame:
 
 def winner_ledger(scores: DataFrame, pairs: DataFrame) -> DataFrame:
     """The winning model's ledger (the winner is one scalar chosen on the full ledger)."""
-    ledger = backtest_ledger(scores).persist(StorageLevel.MEMORY_AND_DISK)
+    ledger = written(backtest_ledger(scores), "ledger")
     model = bt.winner(bt.compare_portfolios(ledger, pairs))
     return ledger.where(F.col("model") == model)
 
@@ -186,12 +187,14 @@ def round_trips(scores: DataFrame) -> DataFrame:
 
 
 def pair_predictions(scores: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Classifier probability beside its paired regressor's prediction on test rows."""
-    names = F.broadcast(pairs.select(F.col("pair_order").alias("model"), "classifier", "regressor"))
-    rows = test_rows(scores).join(names, "model")
-    probs = rows.select("classifier", "symbol", "date", "prob")
-    preds = rows.select("regressor", "symbol", "date", "pred_alpha")
-    return ev.pair_predictions(probs, preds, pairs)
+    """Each pair's classifier probability beside its regressor's prediction on test rows.
+
+    Both lie on the pair's own score rows, so pairs that share a model stay apart.
+    """
+    registry = pairs.select(F.col("pair_order").alias("model"), "pair_order", "pair_name", "classifier", "regressor")
+    return test_rows(scores).join(F.broadcast(registry), "model").select(
+        "pair_order", "pair_name", "classifier", "regressor", "symbol", "date", "prob", "pred_alpha"
+    )
 
 
 def minmax_score(scores: DataFrame) -> DataFrame:
@@ -207,6 +210,78 @@ def minmax_score(scores: DataFrame) -> DataFrame:
     return per_symbol.unionByName(pooled)
 
 
+def next_day_ledger(scores: DataFrame) -> DataFrame:
+    """The ledger with every signal traded on the ticker's next row, which removes the look-ahead."""
+    return backtest_ledger(scores, execution_lag=1)
+
+
+def round_trip_summary(scores: DataFrame) -> DataFrame:
+    """Per model and ticker: round trips, how often they won, what they earned and how long they lasted."""
+    ledger = written(backtest_ledger(scores), "ledger")
+    trips = bt.round_trips(ledger).groupBy("model", "symbol").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg((F.col("net_return") > 0).cast("double")).alias("hit_rate"),
+        F.avg("net_return").alias("mean_return"),
+        F.median("net_return").alias("median_return"),
+        F.avg("days").alias("mean_days"),
+    )
+    return (
+        ledger.select("model", "symbol")
+        .distinct()
+        .join(trips, ["model", "symbol"], "left")
+        .withColumn("trips", F.coalesce("trips", F.lit(0)))
+    )
+
+
+def regime_performance(scores: DataFrame, market: DataFrame) -> DataFrame:
+    """Portfolio return, Sharpe ratio and exposure in bull and bear markets, by signal rule.
+
+    Rule 'regime' uses the regime's threshold, rule 'fixed' one threshold in both.
+    """
+    rules = {"regime": {}, "fixed": {"fixed_threshold": 0.5}}
+    ledgers = [backtest_ledger(scores, **how).withColumn("rule", F.lit(rule)) for rule, how in rules.items()]
+    keys = ["model", "rule"]
+    ledger = written(ledgers[0].unionByName(ledgers[1]), "ledger")
+    regimes = F.broadcast(market.select("date", "market_regime"))
+    curve = bt.curve_with_drawdown(bt.portfolio_curve(ledger, keys), keys).join(regimes, "date")
+    change = F.coalesce("curve_return", F.col("equity") - 1)
+    spread = F.stddev_samp("curve_return")
+    performance = curve.groupBy(*keys, "market_regime").agg(
+        F.count(F.lit(1)).alias("days"),
+        (F.product(1 + change) - 1).alias("total_return"),
+        F.when(F.count("curve_return") >= 2, sharpe(F.avg("curve_return"), spread)).alias("sharpe"),
+    )
+    exposure = (
+        ledger.drop("market_regime")
+        .join(regimes, "date")
+        .groupBy(*keys, "market_regime")
+        .agg(F.avg((F.col("position") == 1).cast("double")).alias("exposure"))
+    )
+    return performance.join(exposure, [*keys, "market_regime"])
+
+
+def alpha_rank_correlation(scores: DataFrame) -> DataFrame:
+    """Per model and date, how well predicted excess returns rank the tickers (Spearman)."""
+    day = Window.partitionBy("model", "date")
+
+    def mean_rank(column: str) -> Column:
+        ties = F.count(F.lit(1)).over(Window.partitionBy("model", "date", column))
+        return F.rank().over(day.orderBy(column)) + (ties - 1) / 2
+
+    ranked = test_rows(scores).select(
+        "model", "date", mean_rank("pred_alpha").alias("x"), mean_rank("target_alpha").alias("y")
+    )
+    return ranked.groupBy("model", "date").agg(
+        F.count(F.lit(1)).alias("symbols"),
+        F.when((F.min("x") < F.max("x")) & (F.min("y") < F.max("y")), F.corr("x", "y")).alias("rank_corr"),
+    )
+
+
+def classifier_lag_comparison(scores: DataFrame, lags=EXECUTION_LAGS) -> DataFrame:
+    """Each classifier's pooled Sharpe ratio when its signals trade ``lags`` rows later."""
+    return ev.classifier_lag_comparison(test_rows(scores), lags)
+
+
 def format_metrics(scores: DataFrame, pairs: DataFrame) -> DataFrame:
     return ev.format_metrics(
         compare_portfolios(scores, pairs),

@@ -8,7 +8,6 @@ fresh scratch folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,11 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """Path of a new folder under the checkpoint root for one job run; the first write creates it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -57,3 +53,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of its own and read back, for jobs that use it several times.
+
+    Unlike a cached table it is never mistaken for a later run's: files that land afterwards
+    count on the next run, in the same session too.
+    """
+    return write_table(df, f"{work_dir(df.sparkSession, name)}/{name}")

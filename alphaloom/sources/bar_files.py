@@ -118,8 +118,12 @@ def split_bar_lines_to_tables(lines: DataFrame, path: str) -> tuple[DataFrame, D
         "fetched_at",
     )
     out.write.mode("overwrite").partitionBy("line_status").parquet(path)
-    spark = lines.sparkSession
-    stored = spark.read.schema(out.schema).parquet(path)
+    return stored_bar_lines(lines.sparkSession, path, out.schema)
+
+
+def stored_bar_lines(spark, path: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
+    """Valid and quarantined lines written before, from one batch or from a folder of batches."""
+    stored = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     valid = stored.where(F.col("line_status") == "valid").select(
         "symbol",
         F.col("bar_date").alias("date"),
@@ -177,14 +181,15 @@ def tag_symbol_from_file(lines: DataFrame) -> DataFrame:
 
 
 def _plain_number_text(col: str) -> F.Column:
-    """Decimal text without exponent: Java prints 0.0001 as ``1.0E-4``; undo that."""
+    """Decimal text without exponent (Java prints 0.0001 as ``1.0E-4``) where that reads back equal."""
     text = F.col(col).cast("string")
     plain = F.regexp_replace(
         F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"0+$", ""),
         r"\.$",
         "",
     )
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(
+    exact = plain.cast("double") == F.col(col)
+    return F.when(text.contains("E"), F.when(exact, plain).otherwise(text)).otherwise(
         F.regexp_replace(text, r"\.0$", "")
     )
 
@@ -214,18 +219,26 @@ def write_merged_bar_file(lines: DataFrame, path: str) -> None:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+#: What the reader turns an empty field into; a quoted empty field stays an empty text.
+MISSING_FIELD = "\u0000"
+
+
 def read_merged_bar_file(spark, path: str) -> DataFrame:
     """Read the combined text dataset back with its fixed schema."""
     return (
         spark.read.schema(MERGED_SCHEMA)
         .option("header", True)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        .option("nullValue", MISSING_FIELD)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -11,9 +11,11 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alphaloom.operators.backtest import backtest, curve_metrics, portfolio_curve, round_trips
+from alphaloom.plans import scored
 
 SCHEMA = T.StructType(
     [
@@ -131,3 +133,29 @@ def test_round_trips_cover_every_long_row(spark):
     trips = round_trips(ledger).collect()
     long_rows = ledger.where("position = 1").count()
     assert sum(r["days"] for r in trips) == long_rows
+
+
+def test_any_execution_lag_of_a_grid(spark):
+    """Lags beyond the longest history leave every position flat; the others match plain Python."""
+    lags = (0, 2, 6, 10)
+    grid = spark.createDataFrame(_rows(), SCHEMA).withColumn("execution_lag", F.explode(F.array(*map(F.lit, lags))))
+    found = backtest(grid, execution_lag="execution_lag", lags=lags, keys=("model", "execution_lag")).collect()
+    assert len(found) == len(lags) * len(_rows())
+    for lag in lags:
+        expected = _brute_ledger(0.5, 0.55, 0.001, lag)
+        for row in (r for r in found if r.execution_lag == lag):
+            want = expected[(row.symbol, (row.date - D0).days)]
+            assert (row.position, row.trade) == want[1:3] and math.isclose(row.equity, want[4])
+    with pytest.raises(ValueError, match="every execution lag"):
+        backtest(grid, execution_lag="execution_lag")
+
+
+def test_pairs_that_share_a_classifier_stay_apart(spark):
+    rows = [(m, "AAA", D0, m / 10, m / 100, "test") for m in (1, 2)]
+    scores = spark.createDataFrame(rows, "model long, symbol string, date date, prob double, pred_alpha double, split string")
+    pairs = spark.createDataFrame(
+        [(1, "one", "shared", "x"), (2, "two", "shared", "y")],
+        "pair_order long, pair_name string, classifier string, regressor string",
+    )
+    found = sorted((r.pair_order, r.regressor, r.prob, r.pred_alpha) for r in scored.pair_predictions(scores, pairs).collect())
+    assert found == [(1, "x", 0.1, 0.01), (2, "y", 0.2, 0.02)]

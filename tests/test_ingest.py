@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from alphaloom.plans.context import ResearchContext
-from alphaloom.plans.ingest import MissingTradedFiles, read_traded_files_job, traded_without_lines
+from alphaloom.plans.ingest import (
+    MissingTradedFiles,
+    consolidate_bars_job,
+    drop_incomplete_job,
+    merge_bar_files_job,
+    read_traded_files_job,
+    traded_without_lines,
+)
+from alphaloom.schema import BAR_LINES_SCHEMA, TICKER_LIST_SCHEMA
 from frames import duck_connection
 
 ABSENT_SQL = r"""
@@ -46,3 +56,64 @@ def test_strict_read_raises_for_a_traded_ticker_without_file(spark, small_tables
     with pytest.raises(MissingTradedFiles, match="for 1 traded tickers: ZZQX$"):
         read_traded_files_job(spark, folder, strict=True)
     assert read_traded_files_job(spark, folder).where("symbol = 'ZZQX'").count() == 0
+
+
+def land(spark, folder: str, rows: list[tuple], mode: str = "overwrite") -> str:
+    """Land made-up bar lines: (date, close, name, day of the fetch)."""
+    lines = [
+        (date, close, close, close, close, 5, name, f"runs/{day}/{name.strip()}_data.csv", day, dt.datetime(2024, 1, day))
+        for date, close, name, day in rows
+    ]
+    spark.createDataFrame(lines, BAR_LINES_SCHEMA).write.mode(mode).parquet(f"{folder}/bar_lines.parquet")
+    return folder
+
+
+OLD = [("2023-01-02", 10.0, "AAA", 3), ("2023-01-03", 11.0, "AAA", 3), ("bad date", 1.0, "AAA", 3)]
+NEW = [("2023-01-02", 20.0, "aaa ", 9), ("2023-13-01", 2.0, "BBB", 9)]
+
+
+def test_order_and_split_of_batches_do_not_matter(spark, tmp_path):
+    old, new, both = (land(spark, f"{tmp_path}/{n}", r) for n, r in (("old", OLD), ("new", NEW), ("both", OLD + NEW)))
+    expected = sorted(consolidate_bars_job(spark, both).collect())
+    assert [(r.close, r.n_lines) for r in expected] == [(20.0, 2), (11.0, 1)]
+    for order in ([("a", old), ("b", new)], [("b", new), ("a", old)], [("a", old), ("b", new), ("a", old)]):
+        out = f"{tmp_path}/bars-{'-'.join(b for b, _ in order)}"
+        for batch, folder in order:
+            table = consolidate_bars_job(spark, folder, out, batch)
+        assert sorted(table.collect()) == expected
+        assert spark.read.parquet(f"{out}/lines").where("line_status = 'quarantine'").count() == 2
+    # A batch that runs again without a line takes that line's bar away.
+    land(spark, f"{tmp_path}/old", OLD[:1])
+    assert sorted(consolidate_bars_job(spark, old, out, "a").collect()) == expected[:1]
+
+
+def test_files_that_land_later_count_in_the_same_session(spark, tmp_path):
+    folder = land(spark, str(tmp_path), OLD[:1])
+    assert drop_incomplete_job(spark, folder).count() == 1
+    land(spark, folder, OLD[1:2], "append")
+    assert drop_incomplete_job(spark, folder).count() == 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
+
+
+def test_merged_text_reads_back_equal(spark, tmp_path):
+    rows = [
+        (" 2024-01-03", 1.2345678901234567e-5, "  aaa ", 1),
+        ("", 1e22, "BBB", 1),
+        (None, 0.1 + 0.2, "C,\"C", 2),
+        ("2024-01-04 ", None, "D", 2),
+    ]
+    folder = land(spark, str(tmp_path), rows)
+    merged = merge_bar_files_job(spark, folder)
+    back = [(r["date"], r["open"], r["close"], r["volume"], r["Name"]) for r in merged.collect()]
+    assert sorted(back, key=str) == sorted([(d, c, c, 5, n) for d, c, n, _ in rows], key=str)
+
+
+def test_every_missing_traded_ticker_is_named(spark, tmp_path):
+    names = [f"ZZ{i:03d}" for i in range(70)]  # made-up tickers without a file
+    folder = land(spark, str(tmp_path), OLD)
+    listed = [("traded", n, None, None) for n in names]
+    spark.createDataFrame(listed, TICKER_LIST_SCHEMA).write.parquet(f"{folder}/ticker_list.parquet")
+    with pytest.raises(MissingTradedFiles, match=", ".join(names)):
+        read_traded_files_job(spark, folder, strict=True)
+    read_traded_files_job(spark, folder, out_dir=f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/missing_traded").count() == 70
