@@ -225,6 +225,12 @@ def score_features_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run.scores.select(*SCORE_TABLE_COLUMNS)
 
 
+def trained_backtest_ledger_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The backtest ledger of all four trained pairs, written by model, ticker and date."""
+    run = ModelingRun(ResearchContext(spark, tables_dir), out_dir)
+    return written(scored.backtest_ledger(run.scores), "trained-ledger")
+
+
 def train_compare_classifiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the four classifiers and compare their signals on test rows."""
     ctx = ResearchContext(spark, tables_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alphaloom.functions.columns import normalize_symbol, parse_bar_date, strip_ws
+from alphaloom.schema import BAR_LINES_SCHEMA
 
 # Output columns of a validated bar line.
 VALID_LINE_COLUMNS = [
@@ -194,9 +195,10 @@ def _plain_number_text(col: str) -> F.Column:
     )
 
 
-def merged_bar_text(lines: DataFrame) -> DataFrame:
-    """Bar lines projected onto the combined file's columns, numbers as plain text."""
+def merged_bar_text(lines: DataFrame, *carried: str) -> DataFrame:
+    """Bar lines projected onto the combined file's columns, numbers as plain text, and ``carried`` ones."""
     return lines.select(
+        *carried,
         F.col("date"),
         _plain_number_text("open").alias("open"),
         _plain_number_text("high").alias("high"),
@@ -243,6 +245,28 @@ def read_merged_bar_file(spark, path: str) -> DataFrame:
     )
 
 
+def read_bar_csv_files(spark, path: str) -> DataFrame:
+    """The downloader's headered CSV files as landed bar lines.
+
+    What is known of a whole file lies in its folder names, as
+    ``source_file=.../run_id=.../fetched_at=...``.  The ticker comes from the file's name,
+    whatever the lines say; files not named ``<TICKER>_data.csv`` are left out.
+    """
+    per_file = [BAR_LINES_SCHEMA[c] for c in ("source_file", "run_id", "fetched_at")]
+    lines = (
+        spark.read.schema(T.StructType([*MERGED_SCHEMA.fields, *per_file]))
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("nullValue", MISSING_FIELD)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    named = lines.drop("Name").withColumn("name", file_symbol("source_file"))
+    return named.where("name IS NOT NULL").select(*BAR_LINES_SCHEMA.names)
+
+
 def write_bars_by_symbol(bars: DataFrame, path: str, target_rows_per_file: int = 1_000_000) -> None:
     """Store bars as one folder per ticker, replacing any earlier copy.
 
