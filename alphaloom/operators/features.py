@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import pearson, self_correlation
-from alphaloom.operators.bars import drop_incomplete
 from alphaloom.schema import BAR_COLUMNS, EPS, FEATURE_COLUMNS, LAGS, ROLLING_WINDOW
 
 
@@ -126,8 +125,3 @@ def lag_screen_by_symbol(bars: DataFrame, market: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in feats)
     long = wide.selectExpr("symbol", "rows", f"stack({len(feats)}, {stack}) as (feature, corr)")
     return _rank_desc(long, "corr", by=["symbol"]).select("symbol", "feature", "rows", "corr", "rank")
-
-
-def clean_features(bars: DataFrame, market: DataFrame) -> DataFrame:
-    """Convenience: drop incomplete bars, then build features."""
-    return build_features(drop_incomplete(bars), market)

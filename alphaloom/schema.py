@@ -125,5 +125,3 @@ COST_PER_SIDE = 0.001
 TRAIN_FRACTION_NUM, TRAIN_FRACTION_DEN = 4, 5  # first 80% of rows train
 TAIL_FRACTION_NUM, TAIL_FRACTION_DEN = 1, 5  # last 20% of rows backtest
 ROLLING_WINDOW = 20
-
-PORTFOLIO_SYMBOL = "PORTFOLIO"

@@ -14,23 +14,6 @@ from pyspark.sql import types as T
 from alphaloom.functions.columns import normalize_symbol, parse_bar_date, strip_ws
 from alphaloom.schema import BAR_LINES_SCHEMA
 
-# Output columns of a validated bar line.
-VALID_LINE_COLUMNS = [
-    "symbol",
-    "date",
-    "open",
-    "high",
-    "low",
-    "close",
-    "volume",
-    "source_file",
-    "run_id",
-    "fetched_at",
-]
-
-# Header of the combined text dataset, as the downloader wrote its files.
-MERGED_HEADER = ["date", "open", "high", "low", "close", "volume", "Name"]
-
 MERGED_SCHEMA = T.StructType(
     [
         T.StructField("date", T.StringType()),
