@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alphaloom.functions.columns import annual_return, fixed_signal, regime_signal, sharpe
+from alphaloom.functions.columns import annual_return, clean_double, fixed_signal, regime_signal, sharpe
 from alphaloom.schema import BEAR_THRESHOLD, BULL_THRESHOLD, COST_PER_SIDE, EPS, PERIODS_PER_YEAR
 
 LEDGER_COLUMNS = [
@@ -60,6 +60,7 @@ def backtest(
     fixed_threshold: float | None = None,
     lags: Sequence[int] = (),
     keys: Sequence[str] = ("model",),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Long/flat ledger over tail rows, per (keys, symbol) by date.
 
@@ -74,7 +75,7 @@ def backtest(
 
     Any of the thresholds, cost and lag may name a column, which lets one
     call evaluate a whole parameter grid.  For a lag column, ``lags`` lists the
-    values it takes.
+    values it takes.  ``carry`` names further columns to keep.
     """
     part = [*keys, "symbol"]
     w = Window.partitionBy(*part).orderBy("date")
@@ -104,7 +105,7 @@ def backtest(
     )
     peak = F.max("equity").over(wcum)
     df = df.withColumn("drawdown", (F.col("equity") - peak) / (peak + F.lit(EPS)))
-    extra = [k for k in keys if k not in LEDGER_COLUMNS]
+    extra = [k for k in [*keys, *carry] if k not in LEDGER_COLUMNS]
     return df.select(*extra, *[c for c in LEDGER_COLUMNS if c in df.columns])
 
 
@@ -218,6 +219,21 @@ def compare_portfolios(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
     return pick_best(curve_metrics(portfolio_curve(ledger)), pairs).select(*PORTFOLIO_COLUMNS)
 
 
+def pick_from_earlier_folds(metrics: DataFrame) -> DataFrame:
+    """Flag, per fold and execution lag, the model with the best mean Sharpe ratio so far.
+
+    Only earlier folds count, so nothing is picked in the first.  NULL ratios are left out,
+    and ties go to the lowest model number.
+    """
+    earlier = Window.partitionBy("execution_lag", "model").orderBy("fold").rangeBetween(Window.unboundedPreceding, -1)
+    best = Window.partitionBy("execution_lag", "fold").orderBy(F.col("_so_far").desc_nulls_last(), "model")
+    return (
+        metrics.withColumn("_so_far", F.avg(clean_double("sharpe")).over(earlier))
+        .withColumn("is_pick", (F.row_number().over(best) == 1) & F.col("_so_far").isNotNull())
+        .drop("_so_far")
+    )
+
+
 def winner(portfolio_metrics: DataFrame) -> int | None:
     """The winning model id (one scalar brought to the driver)."""
     row = portfolio_metrics.where("is_best").select("model").first()

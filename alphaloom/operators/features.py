@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import pearson, self_correlation
-from alphaloom.schema import BAR_COLUMNS, EPS, FEATURE_COLUMNS, LAGS, ROLLING_WINDOW
+from alphaloom.schema import BAR_COLUMNS, EPS, FEATURE_COLUMNS, FULL_FEATURES, LAGS, ROLLING_WINDOW
 
 
 def attach_market(bars: DataFrame, market: DataFrame, columns: list[str]) -> DataFrame:
@@ -28,13 +28,8 @@ def _log_return(close: str = "close") -> F.Column:
     return F.log(F.col(close) / (F.lag(close).over(w) + F.lit(EPS)))
 
 
-def build_features(clean_bars: DataFrame, market: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
-    """The feature table from complete bars and the market table.
-
-    ``n`` complete bars of a ticker give ``n - 21`` rows: one row is lost to
-    the first return, 19 more to the 20-row volatility, and the last row has
-    no next-day target.
-    """
+def add_features(clean_bars: DataFrame, market: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
+    """Complete bars with their features, NULL where a window is not yet full."""
     w = Window.partitionBy("symbol").orderBy("date")
     w20 = w.rowsBetween(-(window - 1), 0)
     joined = attach_market(clean_bars, market, ["market_return", "market_regime"])
@@ -47,7 +42,7 @@ def build_features(clean_bars: DataFrame, market: DataFrame, window: int = ROLLI
             "std20": F.when(F.count("close").over(w20) == window, F.stddev_samp("close").over(w20)),
         }
     )
-    step2 = step1.withColumns(
+    return step1.withColumns(
         {
             "volatility_20": F.when(
                 F.count("log_ret").over(w20) == window, F.stddev_samp("log_ret").over(w20)
@@ -57,10 +52,27 @@ def build_features(clean_bars: DataFrame, market: DataFrame, window: int = ROLLI
             **{f"lag_logret_{k}": F.lag("log_ret", k).over(w) for k in LAGS},
         }
     )
-    step3 = step2.withColumn("target_alpha", F.lead("relative_strength").over(w)).withColumn(
-        "target_cls", F.when(F.col("target_alpha") > 0, F.lit(1)).otherwise(F.lit(0)).cast("int")
-    )
-    return step3.select(*FEATURE_COLUMNS).dropna()
+
+
+def build_features(clean_bars: DataFrame, market: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
+    """The feature table from complete bars and the market table.
+
+    ``n`` complete bars of a ticker give ``n - 21`` rows: one row is lost to
+    the first return, 19 more to the 20-row volatility, and the last row has
+    no next-day target.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+    targets = add_features(clean_bars, market, window).withColumn(
+        "target_alpha", F.lead("relative_strength").over(w)
+    ).withColumn("target_cls", F.when(F.col("target_alpha") > 0, F.lit(1)).otherwise(F.lit(0)).cast("int"))
+    return targets.select(*FEATURE_COLUMNS).dropna()
+
+
+def newest_features(clean_bars: DataFrame, market: DataFrame) -> DataFrame:
+    """The ten features on each ticker's newest complete bar; tickers that lack one are absent."""
+    w = Window.partitionBy("symbol").orderBy("date")
+    newest = add_features(clean_bars, market).withColumn("next_date", F.lead("date").over(w))
+    return newest.where(F.col("next_date").isNull()).select("symbol", "date", *FULL_FEATURES).dropna()
 
 
 def lag_frame(bars: DataFrame, market: DataFrame) -> DataFrame:

@@ -72,8 +72,10 @@ CLASS_WEIGHTING = {
 
 
 def make_classifier(name: str, rows: int | None = None):
-    """A fresh classifier of preset ``name`` reading ``features``/``label``/``weight``."""
-    common = dict(featuresCol="features", labelCol="label", weightCol="weight")
+    """A fresh classifier of preset ``name`` reading ``features``, ``label`` and its own weights."""
+    if name not in CLASS_WEIGHTING:
+        raise KeyError(f"unknown classifier preset {name!r}")
+    common = dict(featuresCol="features", labelCol="label", weightCol=CLASS_WEIGHTING[name])
     if name == "logistic_classifier":
         reg = 1.0 / rows if rows else 0.0
         return LogisticRegression(
@@ -89,17 +91,15 @@ def make_classifier(name: str, rows: int | None = None):
             maxIter=100, stepSize=0.05, maxDepth=5, maxBins=256, seed=SEED,
             checkpointInterval=CHECKPOINT_INTERVAL, **common,
         )
-    if name == "boosted_minleaf_classifier":
-        return GBTClassifier(
-            maxIter=100, stepSize=0.05, maxDepth=5, maxBins=255, minInstancesPerNode=20, seed=SEED,
-            checkpointInterval=CHECKPOINT_INTERVAL, **common,
-        )
-    raise KeyError(f"unknown classifier preset {name!r}")
+    return GBTClassifier(
+        maxIter=100, stepSize=0.05, maxDepth=5, maxBins=255, minInstancesPerNode=20, seed=SEED,
+        checkpointInterval=CHECKPOINT_INTERVAL, **common,
+    )
 
 
 def make_regressor(name: str):
-    """A fresh regressor of preset ``name`` reading ``features``/``label``."""
-    common = dict(featuresCol="features", labelCol="label")
+    """A fresh regressor of preset ``name`` reading ``features`` and ``target``."""
+    common = dict(featuresCol="features", labelCol="target")
     if name == "linear_regressor":
         return LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal", fitIntercept=True, **common)
     if name == "forest_regressor":
@@ -153,35 +153,36 @@ def class_counts(train: DataFrame, label: str = "target_cls") -> tuple[int, int]
     return int(counts["pos"]), int(counts["neg"])
 
 
-def classifier_data(
-    name: str, train: DataFrame, cols: Sequence[str], counts: tuple[int, int], label: str = "target_cls"
+def training_data(
+    train: DataFrame, cols: Sequence[str], weightings: Sequence[str], counts: tuple[int, int], targets: bool
 ) -> DataFrame:
-    """Assembled ``features``, ``label`` and the preset's class ``weight`` per training row."""
-    pos, neg = counts
-    data = assemble(train, cols).select("features", F.col(label).cast("double").alias("label"))
-    return data.withColumn("weight", class_weight_column(CLASS_WEIGHTING[name], pos, neg))
-
-
-def regressor_data(train: DataFrame, cols: Sequence[str], label: str = "target_alpha") -> DataFrame:
-    """Assembled ``features`` and ``label`` per training row."""
-    return assemble(train, cols).select("features", F.col(label).cast("double").alias("label"))
+    """Assembled ``features`` with what the learners read beside them.
 
+    ``label`` and one weight column per weighting scheme serve the classifiers, ``target``
+    the regressors, so all of them share one copy of the training rows.
+    """
+    columns = []
+    if weightings:
+        columns.append(F.col("target_cls").cast("double").alias("label"))
+        columns += [class_weight_column(w, *counts, "target_cls").alias(w) for w in weightings]
+    if targets:
+        columns.append(F.col("target_alpha").cast("double").alias("target"))
+    return assemble(train, cols).select("features", *columns)
 
-def fit_classifier(name: str, train: DataFrame, cols: Sequence[str], label: str = "target_cls"):
-    """Fit classifier preset ``name`` on scaled training rows (columns ``cols``)."""
-    counts = class_counts(train, label)
-    data = classifier_data(name, train, cols, counts, label).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return make_classifier(name, rows=sum(counts)).fit(data)
-    finally:
-        data.unpersist()
 
+def fit_estimators(data: DataFrame, estimators: dict, parallelism: int = FIT_PARALLELISM) -> dict:
+    """Fit several estimators on one persisted copy of ``data``, ``parallelism`` at a time.
 
-def fit_regressor(name: str, train: DataFrame, cols: Sequence[str], label: str = "target_alpha"):
-    """Fit regressor preset ``name`` on scaled training rows (columns ``cols``)."""
-    data = regressor_data(train, cols, label).persist(StorageLevel.MEMORY_AND_DISK)
+    Fits are submitted from driver threads, as ``CrossValidator(parallelism=...)`` does:
+    boosted trees run many short sequential jobs, so concurrent fits keep the executors
+    busy.  Every fit is seeded and independent, so the models equal those fitted one by one.
+    """
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return make_regressor(name).fit(data)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fit = inheritable_thread_target(data.sparkSession)(lambda estimator: estimator.fit(data))
+            futures = {name: pool.submit(fit, estimator) for name, estimator in estimators.items()}
+            return {name: future.result() for name, future in futures.items()}
     finally:
         data.unpersist()
 
@@ -193,43 +194,47 @@ def fit_presets(
     regressors: Sequence[str],
     parallelism: int = FIT_PARALLELISM,
 ) -> dict:
-    """Fit several presets on the same training rows, ``parallelism`` at a time.
+    """Fit several presets on the same scaled training rows (columns ``cols``)."""
+    weightings = list(dict.fromkeys(CLASS_WEIGHTING[name] for name in classifiers))
+    counts = class_counts(train) if classifiers else (0, 0)
+    data = training_data(train, cols, weightings, counts, targets=bool(regressors))
+    estimators = {name: make_classifier(name, rows=sum(counts)) for name in classifiers}
+    estimators |= {name: make_regressor(name) for name in regressors}
+    return fit_estimators(data, estimators, parallelism)
+
 
-    Each training set is assembled and persisted once and shared by every fit
-    that reads it.  Fits are submitted from driver threads, as
-    ``CrossValidator(parallelism=...)`` does: boosted trees run many short
-    sequential jobs, so concurrent fits keep the executors busy.  Every fit is
-    seeded and independent, so the models equal those fitted one by one.
+def fit_classifier(name: str, train: DataFrame, cols: Sequence[str]):
+    """Fit classifier preset ``name`` on scaled training rows (columns ``cols``)."""
+    return fit_presets(train, cols, [name], [])[name]
+
+
+def fit_regressor(name: str, train: DataFrame, cols: Sequence[str]):
+    """Fit regressor preset ``name`` on scaled training rows (columns ``cols``)."""
+    return fit_presets(train, cols, [], [name])[name]
+
+
+def fit_own_classifier(estimator, train: DataFrame, cols: Sequence[str]):
+    """Fit any ``pyspark.ml`` classifier or pipeline on scaled training rows.
+
+    It finds the columns ``features`` and ``label``, and class weights in ``balanced``
+    for estimators that are given ``weightCol="balanced"``.
     """
-    counts = class_counts(train) if classifiers else (0, 0)
-    cached: list[DataFrame] = []
-
-    def keep(df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(df)
-        return df
-
-    tasks = {}
-    for name in dict.fromkeys(classifiers):
-        data = keep(classifier_data(name, train, cols, counts))
-        tasks[name] = (make_classifier(name, rows=sum(counts)), data)
-    if regressors:
-        data = keep(regressor_data(train, cols))
-        for name in dict.fromkeys(regressors):
-            tasks[name] = (make_regressor(name), data)
-
-    def fit(item):
-        estimator, data = item
-        return estimator.fit(data)
+    data = training_data(train, cols, ["balanced"], class_counts(train), targets=False)
+    return fit_estimators(data, {"own": estimator})["own"]
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            in_session = inheritable_thread_target(train.sparkSession)(fit)
-            futures = {name: pool.submit(in_session, item) for name, item in tasks.items()}
-            return {name: future.result() for name, future in futures.items()}
-    finally:
-        for df in cached:
-            df.unpersist()
+
+def predict_margin(model, df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``margin`` and ``prob`` of label 1 for every row of ``df``, with the ``keep`` columns.
+
+    A model that gives probabilities has them in both.  One that gives only a signed margin,
+    such as a linear support vector machine, has NULL in ``prob``.
+    """
+    scored = model.transform(assemble(df, cols))
+    if "probability" in scored.columns:
+        margin = prob = vector_to_array("probability")[1]
+    else:
+        margin, prob = vector_to_array("rawPrediction")[1], F.lit(None).cast("double")
+    return scored.select(*keep, margin.alias("margin"), prob.alias("prob"))
 
 
 def predict_probability(model, df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -128,22 +128,28 @@ def target_corr(train: DataFrame, cols: list[str] = FULL_FEATURES, target: str =
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def chronological_parts(features: DataFrame, parts: int) -> DataFrame:
+    """Add ``row_no`` and ``part``: a ticker's rows by date in ``parts`` parts of equal size.
+
+    Part p ends at row ``floor(p * n / parts)`` of the ticker's n rows.
+    """
+    w = Window.partitionBy("symbol")
+    numbered = features.withColumns(
+        {"row_no": F.row_number().over(w.orderBy("date")).cast("int"), "_n": F.count(F.lit(1)).over(w)}
+    )
+    return numbered.withColumn("part", F.expr(f"cast((row_no * {parts} + _n - 1) div _n as int)")).drop("_n")
+
+
 def walk_forward_split(features: DataFrame, folds: int = 4) -> DataFrame:
     """Rolling-origin folds: (fold, symbol, date, row_no, split).
 
     A ticker's rows fall into ``folds + 1`` parts by date.  Fold k trains on the first k
     parts and tests on the next one; later rows are not in it.
     """
-    w = Window.partitionBy("symbol")
-    numbered = features.select(
-        "symbol",
-        "date",
-        F.row_number().over(w.orderBy("date")).cast("int").alias("row_no"),
-        F.count(F.lit(1)).over(w).alias("n"),
-    ).withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
-    train, test = (F.floor((F.col("fold") + i) * F.col("n") / (folds + 1)) for i in (0, 1))
-    return numbered.where(F.col("row_no") <= test).select(
-        "fold", "symbol", "date", "row_no", F.when(F.col("row_no") <= train, "train").otherwise("test").alias("split")
+    parts = chronological_parts(features.select("symbol", "date"), folds + 1)
+    first = F.greatest(F.col("part") - 1, F.lit(1))
+    return parts.withColumn("fold", F.explode(F.sequence(first, F.lit(folds)))).select(
+        "fold", "symbol", "date", "row_no", F.when(F.col("part") <= F.col("fold"), "train").otherwise("test").alias("split")
     )
 
 

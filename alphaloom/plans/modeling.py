@@ -9,18 +9,23 @@ jobs can reuse them.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alphaloom.functions.columns import regime_signal
 from alphaloom.operators import backtest as bt
 from alphaloom.operators import models as ml
-from alphaloom.operators.split import apply_scaler, fit_scaler
+from alphaloom.operators.evaluation import minmax_score
+from alphaloom.operators.features import newest_features
+from alphaloom.operators.split import apply_scaler, chronological_parts, fit_scaler
 from alphaloom.plans import scored
 from alphaloom.plans.context import ResearchContext
-from alphaloom.schema import BASIC_FEATURES, FULL_FEATURES
+from alphaloom.schema import BASIC_FEATURES, BEAR_THRESHOLD, BULL_THRESHOLD, FULL_FEATURES
 from alphaloom.session import cut_lineage, work_dir, write_table, written
 
 SCORE_TABLE_COLUMNS = [
@@ -36,6 +41,11 @@ SCORE_TABLE_COLUMNS = [
     "target_cls",
 ]
 
+SIGNALS_SCHEMA = (
+    "symbol string, date date, model bigint, market_regime int, prob double, pred_alpha double, "
+    "threshold double, signal int, dates_behind bigint"
+)
+
 # Columns carried from feature rows into the internal score table.
 _CARRIED = [
     "symbol",
@@ -77,6 +87,14 @@ class ModelingRun:
     def full(self) -> DataFrame:
         return self.scaled(FULL_FEATURES)
 
+    def save_models(self) -> None:
+        """Write the fitted models, and the scaling that their features need, to the output folder."""
+        for name, model in self.fitted.items():
+            PipelineModel([model]).write().overwrite().save(f"{self._out()}/models/{name}")
+        stats = fit_scaler(self.ctx.train_rows(), FULL_FEATURES)
+        rows = [(feature, mean, std) for feature, (mean, std) in stats.items()]
+        write_table(self.spark.createDataFrame(rows, "feature string, mean double, std double"), f"{self._out()}/scaler")
+
     @staticmethod
     def z(cols: list[str]) -> list[str]:
         return [f"{c}_z" for c in cols]
@@ -133,8 +151,7 @@ class ModelingRun:
             [p["classifier"] for p in pairs] if classifiers else [],
             [p["regressor"] for p in pairs] if regressors else [],
         )
-        for name, model in self.fitted.items():
-            model.write().overwrite().save(f"{out}/models/{name}")
+        self.save_models()
         parts = []
         for p in pairs:
             scored = test
@@ -298,3 +315,109 @@ def ablation_curves_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, ledger in ledgers.items()
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def custom_classifier_backtest(run: ModelingRun, estimator) -> DataFrame:
+    """Train any ``pyspark.ml`` classifier on the training rows and backtest it over the tail.
+
+    Probabilities are used as they are.  Where the model gives only margins, each ticker's
+    are rescaled to 0..1 over its tail, and a ticker with equal margins stays flat.
+    """
+    z = run.z(FULL_FEATURES)
+    model = ml.fit_own_classifier(estimator, run.train(run.full), z)
+    rows = ml.predict_margin(model, run.full.where("in_tail"), z, _CARRIED)
+    rows = minmax_score(rows, by=["symbol"]).withColumn("prob", F.coalesce("prob", "score"))
+    return bt.backtest(rows, keys=(), carry=["margin"]).select(
+        "symbol", "date", "margin", "prob", "market_regime", "daily_return", "signal", "trade", "net_return", "equity"
+    )
+
+
+def custom_classifier_backtest_job(spark: SparkSession, tables_dir: str, estimator=None) -> DataFrame:
+    """Backtest a classifier of the user's own, by default a linear support vector machine."""
+    run = ModelingRun(ResearchContext(spark, tables_dir))
+    return custom_classifier_backtest(run, estimator or LinearSVC(weightCol="balanced"))
+
+
+def daily_signals(ctx: ResearchContext, models_dir: str) -> DataFrame:
+    """Whether to hold each ticker on its next trading day, from its newest complete bar.
+
+    Nothing is fitted: the winning pair's models, the scaling and the scores that decide the
+    winner are read from ``models_dir``, where :func:`score_features_job` wrote them.
+    ``dates_behind`` counts the market's later dates, so tickers without fresh bars show.
+    Without a winner (no model has a Sharpe ratio) there are no signals.
+    """
+    spark = ctx.spark
+    pairs = ctx.model_pairs
+    model = scored.winning_model(spark.read.parquet(f"{models_dir}/scores"), pairs)
+    if model is None:
+        return spark.createDataFrame([], SIGNALS_SCHEMA)
+    pair = pairs.where(F.col("pair_order") == model).first()
+    stats = {r["feature"]: (r["mean"], r["std"]) for r in spark.read.parquet(f"{models_dir}/scaler").collect()}
+    newest = apply_scaler(newest_features(ctx.clean_bars, ctx.market), stats)
+    z = ModelingRun.z(FULL_FEATURES)
+    classifier, regressor = (PipelineModel.load(f"{models_dir}/models/{pair[kind]}") for kind in ("classifier", "regressor"))
+    with_prob = ml.predict_probability(classifier, newest, z, ["symbol", "date", "market_regime", *z])
+    both = ml.predict_alpha(regressor, with_prob, z, ["symbol", "date", "market_regime", "prob"])
+    later = F.row_number().over(Window.orderBy(F.desc("date"))) - 1
+    calendar = ctx.market.select("date", later.cast("bigint").alias("dates_behind"))
+    return both.join(F.broadcast(calendar), "date").select(
+        "symbol",
+        "date",
+        F.lit(model).cast("bigint").alias("model"),
+        "market_regime",
+        "prob",
+        "pred_alpha",
+        F.when(F.col("market_regime") == 1, BULL_THRESHOLD).otherwise(BEAR_THRESHOLD).alias("threshold"),
+        regime_signal().alias("signal"),
+        "dates_behind",
+    )
+
+
+def daily_signals_job(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Signals for the next trading day by the models in ``models_dir``, trained first if not given."""
+    ctx = ResearchContext(spark, tables_dir)
+    if models_dir is None:
+        models_dir = work_dir(spark, "models")
+        ModelingRun(ctx, models_dir).score_table()
+    return daily_signals(ctx, models_dir)
+
+
+def walk_forward_scores(features: DataFrame, classifiers: dict[int, str], folds: int) -> DataFrame:
+    """Test-row probabilities of every classifier on every fold, each trained on earlier rows only."""
+    parts = written(chronological_parts(features, folds + 1), "parts")
+    z = ModelingRun.z(FULL_FEATURES)
+    tables = []
+    for fold in range(1, folds + 1):
+        train = parts.where(F.col("part") <= fold)
+        stats = fit_scaler(train)
+        fitted = ml.fit_presets(apply_scaler(train, stats), z, list(dict.fromkeys(classifiers.values())), [])
+        test = apply_scaler(parts.where(F.col("part") == fold + 1), stats)
+        keep = ["symbol", "date", "close", "market_regime", "daily_return", "market_return"]
+        for model, name in classifiers.items():
+            scores = ml.predict_probability(fitted[name], test, z, keep)
+            tables.append(scores.withColumns({"fold": F.lit(fold), "model": F.lit(model).cast("bigint")}))
+    return written(reduce(DataFrame.unionByName, tables), "walk-forward-scores")
+
+
+def walk_forward_compare(features: DataFrame, pairs: DataFrame, folds: int = 4) -> DataFrame:
+    """Portfolio metrics of each classifier per fold and execution lag, with the model to pick.
+
+    The pick rests on earlier folds only, so each fold judges it on rows it wasn't chosen on.
+    """
+    classifiers = {r["pair_order"]: r["classifier"] for r in pairs.collect()}
+    scores = walk_forward_scores(features, classifiers, folds)
+    lags = scored.EXECUTION_LAGS
+    grid = scores.withColumn("execution_lag", F.explode(F.array(*[F.lit(lag) for lag in lags])))
+    keys = ["fold", "execution_lag", "model"]
+    ledger = written(bt.backtest(grid, execution_lag="execution_lag", lags=lags, keys=keys), "ledger")
+    metrics = bt.curve_metrics(bt.portfolio_curve(ledger, keys), keys)
+    names = pairs.select(F.col("pair_order").alias("model"), "pair_name")
+    return bt.pick_from_earlier_folds(metrics).join(F.broadcast(names), "model").select(
+        *keys, "pair_name", "rows", "annual_return", "sharpe", "max_drawdown", "is_pick"
+    )
+
+
+def walk_forward_compare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and backtest the registry's classifiers on every walk-forward fold."""
+    ctx = ResearchContext(spark, tables_dir)
+    return walk_forward_compare(ctx.features, ctx.model_pairs)
