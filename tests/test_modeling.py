@@ -130,3 +130,19 @@ def test_picks_leave_out_missing_ratios_and_break_ties_by_model(spark):
     metrics = spark.createDataFrame(rows, "fold int, execution_lag int, model bigint, sharpe double")
     picked = bt.pick_from_earlier_folds(metrics).where("is_pick").select("fold", "execution_lag", "model").collect()
     assert sorted(map(tuple, picked)) == [(2, 0, 1), (3, 0, 2)]
+
+
+def test_ablation_figures_follow_from_the_scores(ctx):
+    model, ledgers = modeling.ablation_variants(modeling.ModelingRun(ctx))
+    tail = {(r["symbol"], r["date"]) for r in ctx.split.where("in_tail").collect()}
+    rows = {name: ledger.orderBy("symbol", "date").collect() for name, ledger in ledgers.items()}
+    assert all({(r["symbol"], r["date"]) for r in found} == tail for found in rows.values())
+    assert [r["prob"] for r in rows["full"]] == [r["prob"] for r in rows["no_regime"]] != [r["prob"] for r in rows["basic"]]
+    assert all(r["signal"] == int(r["prob"] > 0.5) for r in rows["no_regime"])
+    assert all(r["signal"] == int(r["prob"] > (0.5 if r["market_regime"] == 1 else 0.55)) for r in rows["full"] + rows["basic"])
+    for name, ledger in ledgers.items():
+        # Every ticker holds an equal share, and keeps its last equity once its bars end.
+        last = {r["symbol"]: r["equity"] for r in rows[name]}
+        days = len({r["date"] for r in rows[name]})
+        metrics = modeling.scored.variant_metrics(ledger, name, model).first()
+        assert metrics["annual_return"] == pytest.approx((sum(last.values()) / len(last)) ** (252 / days) - 1)
