@@ -14,7 +14,6 @@ import html
 import math
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
