@@ -18,13 +18,18 @@ FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1800-01-01", 189, 773
 
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
+#: Unbroken digits or the groupings printed on cards.  Three more digits can belong to a card of
+#: 19 or be its security code, but not if they begin a telephone or social security number.
+CARD = (
+    r"(?<!\w)(?<!\d\.)(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+    r"|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3}(?!\w|[ .-]\d{3}[ .-]\d{4}|-\d{2}-\d{4}))?)(?!\w|\.\d)"
+)
 SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])"
 SECRET = r"(?<!\w)[0-9A-Fa-f]{32,64}(?!\w)"
 #: A number that is all digits can look like a secret, so cards come first.
-ANY = "|".join((MAIL, PHONE, CARD, SOCIAL, ADDRESS, DATE, SECRET))
+ANY = "|".join((MAIL, PHONE, DATE, SOCIAL, CARD, ADDRESS, SECRET))
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -109,12 +114,24 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(key: str, found: Column) -> Column:
+    """A number with a valid checksum becomes another one; a security code after it stays."""
+
     def renumber(digits: Column) -> Column:
         body = _permuted_digits(key, "card", digits.substr(F.lit(1), F.length(digits) - 1))
-        whole = _let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-        return F.when(luhn_sum(digits) % 10 == 0, _refill(found, whole)).otherwise(found)
+        return _let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
 
-    return _let(_digits(found), renumber)
+    def valid(digits: Column) -> Column:
+        return luhn_sum(digits) % 10 == 0
+
+    def replaced(digits: Column) -> Column:
+        first, rest = digits.substr(1, 16), digits.substr(17, 3)
+        return (
+            F.when(found.rlike("[ -]") & (F.length(digits) == 19) & valid(first), _refill(found, F.concat(_let(first, renumber), rest)))
+            .when(valid(digits), _refill(found, renumber(digits)))
+            .otherwise(found)
+        )
+
+    return _let(_digits(found), replaced)
 
 
 def _phone(key: str, found: Column) -> Column:

@@ -32,6 +32,31 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert found[4].text is None and found[5].text == ""
 
 
+def pseudonymised(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in sorted(pseudonyms.pseudonymise(rows, "k").collect())]
+
+
+def test_neighbouring_numbers_are_replaced_one_by_one(spark):
+    values = {  # all made up, or numbers reserved for tests
+        "card": "4111 1111 1111 1111",
+        "plain": "4111111111111111",
+        "amex": "3782 822463 10005",
+        "long": "6304 0000 0000 0000 000",
+        "date": "2024-01-15",
+        "phone": "555-123-4567",
+        "social": "078-05-1120",
+    }
+    alone = dict(zip(values, pseudonymised(spark, values.values()), strict=True))
+    assert all(alone[k] != v and re.sub(r"\d", "0", alone[k]) == re.sub(r"\d", "0", v) for k, v in values.items())
+    pairs = [(a, b) for a in values for b in values]
+    assert pseudonymised(spark, [f"{values[a]} {values[b]}" for a, b in pairs]) == [f"{alone[a]} {alone[b]}" for a, b in pairs]
+    after = [" 12/27", " 123", "-123", " 12/27 123"]
+    assert pseudonymised(spark, [values[k] + x for k in ("card", "plain") for x in after]) == [
+        alone[k] + x for k in ("card", "plain") for x in after
+    ]
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(21).select((F.col("id") / 7).cast("long").alias("a"), (F.col("id") % 7).alias("b"))
     mixed = pairs.select(pseudonyms.feistel("k", "test", F.col("a"), F.col("b"), F.lit(3), F.lit(7)).alias("m")).collect()
