@@ -26,10 +26,26 @@ CARD = (
 )
 SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
-DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])"
+#: Year first, or day or month first with the year in four digits.
+DATE = (
+    r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}-\d{1,2}-\d{4})(?![\w-])"
+    r"|(?<![\w/])(?<!\d\.)\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.)\d{4}(?!\w|[./]\d)"
+)
+#: A plus sign and 8 to 15 digits in any grouping.  A blank ends the number after a group of six or
+#: more digits, and before anything that looks like another value.
+ABROAD = (
+    r"(?<![\w+])\+\d(?:(?:(?:(?<![ ()./-]\d{6,12}) (?!\d{4}-\d{2}-\d{2}|\d{1,2}([./-])\d{1,2}\1\d{4}|\d{3}-\d{2}-\d{4}"
+    r"|\d{3}[ .-]\d{3}[ .-]\d{4}|\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}|\d{13}|\d{1,3}\.\d{1,3}\.\d)|[./-]| ?\(|\) ?))?\d){7,14}(?!\w)"
+)
 SECRET = r"(?<!\w)[0-9A-Fa-f]{32,64}(?!\w)"
 #: A number that is all digits can look like a secret, so cards come first.
-ANY = "|".join((MAIL, PHONE, DATE, SOCIAL, CARD, ADDRESS, SECRET))
+ANY = "|".join((MAIL, PHONE, ABROAD, DATE, SOCIAL, CARD, ADDRESS, SECRET))
+
+
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Tries to permute a date within its kind; fewer than 1 in 10^20 dates need more.
+WALK = 100
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -135,12 +151,14 @@ def _card(key: str, found: Column) -> Column:
 
 
 def _phone(key: str, found: Column) -> Column:
-    """The country code stays; the ten national digits are permuted."""
+    """The country code, and a trunk zero in brackets, stay; the national digits are permuted."""
+    trunk = F.when(found.contains("(0)"), "0").otherwise("")
 
     def renumber(digits: Column) -> Column:
-        country = F.length(digits) - 10
-        national = _permuted_digits(key, "phone", digits.substr(country + 1, F.lit(10)))
-        return _refill(found, F.concat(digits.substr(F.lit(1), country), national))
+        country = F.when(found.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise("")
+        start = F.length(country) + F.length(trunk)
+        national = _permuted_digits(key, "phone", digits.substr(start + 1, F.length(digits) - start))
+        return _refill(found, F.concat(country, trunk, national))
 
     return _let(_digits(found), renumber)
 
@@ -159,17 +177,51 @@ def _address(key: str, found: Column) -> Column:
 
 
 def _date(key: str, found: Column) -> Column:
-    """A valid date between 1800 and 2199 becomes another one; anything else stays."""
+    """A valid date between 1800 and 2199 becomes another one; anything else stays.
 
-    def renumber(day: Column) -> Column:
-        mixed = feistel(
-            key, "date", F.floor(day / DAYS_LOW), day % DAYS_LOW, F.lit(DAYS_HIGH), F.lit(DAYS_LOW)
-        )
-        moved = _let(mixed, lambda m: (m["high"] * DAYS_LOW + m["low"]).cast("int"))
-        inside = day.between(0, DAYS_HIGH * DAYS_LOW - 1)
-        return F.when(inside, F.date_add(F.lit(FIRST_DAY).cast("date"), moved).cast("string")).otherwise(found)
+    With slashes or hyphens the day or the month can come first.  A date that can be read both
+    ways becomes another such date, and one that can't keeps its order.
+    """
+    first_day = F.lit(FIRST_DAY).cast("date")
+
+    def moved(day: Column) -> Column:
+        mixed = feistel(key, "date", F.floor(day / DAYS_LOW), day % DAYS_LOW, F.lit(DAYS_HIGH), F.lit(DAYS_LOW))
+        return _let(mixed, lambda m: (m["high"] * DAYS_LOW + m["low"]).cast("int"))
+
+    def renumber(parts: Column) -> Column:
+        year_first = F.length(parts[0]) == 4
+        either_order = ~year_first & ~found.contains(".")
+        month_first = either_order & (parts[1].cast("int") > 12)
+        year = F.when(year_first, parts[0]).otherwise(parts[2])
+        month = F.when(month_first, parts[0]).otherwise(parts[1])
+        day = F.when(year_first, parts[2]).when(month_first, parts[1]).otherwise(parts[0])
+        iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+
+        def same_kind(number: Column) -> Column:
+            return ~either_order | ((F.dayofmonth(F.date_add(first_day, number)) > 12) == (day.cast("int") > 12))
+
+        def put(number: Column) -> Column:
+            other = F.aggregate(
+                F.sequence(F.lit(1), F.lit(WALK)), moved(number), lambda n, _: F.when(same_kind(n), n).otherwise(moved(n))
+            )
+            padded = (F.length(parts[0]) == 2) & (F.length(parts[1]) == 2)
+            mark = F.regexp_extract(found, "[./-]", 0)
+
+            def written(date: Column) -> Column:
+                d, m = (F.when(padded, F.lpad(x, 2, "0")).otherwise(x) for x in (F.dayofmonth(date).cast("string"), F.month(date).cast("string")))
+                return (
+                    F.when(year_first, date.cast("string"))
+                    .when(month_first, F.concat_ws("/", m, d, F.year(date)))
+                    .otherwise(F.concat_ws("/", d, m, F.year(date)))
+                )
+
+            text = _let(F.date_add(first_day, other), written)
+            inside = number.between(0, DAYS_HIGH * DAYS_LOW - 1)
+            return F.when(inside, F.replace(text, F.lit("/"), mark)).otherwise(found)
+
+        return _let(F.datediff(F.try_to_date(iso, "yyyy-MM-dd"), first_day), put)
 
-    return _let(F.datediff(F.try_to_date(found, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")), renumber)
+    return _let(F.split(found, "[./-]"), renumber)
 
 
 def pseudonym(key: str, found: Column) -> Column:
@@ -182,7 +234,7 @@ def pseudonym(key: str, found: Column) -> Column:
         .when(whole(DATE), _date(key, found))
         .when(whole(SOCIAL), _refill(found, _permuted_digits(key, "social", _digits(found))))
         .when(whole(ADDRESS), _address(key, found))
-        .when(whole(PHONE), _phone(key, found))
+        .when(whole(PHONE) | found.startswith("+"), _phone(key, found))
         .when(whole(CARD), _card(key, found))
         .otherwise(secret)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -57,6 +58,27 @@ def test_neighbouring_numbers_are_replaced_one_by_one(spark):
     ]
 
 
+def test_numbers_and_dates_of_other_countries(spark):
+    numbers = ["+49 30 1234567", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+442079460958", "+33 6 12 34 56 78", "+351 912 345 678"]  # made up
+    found = pseudonymised(spark, [f"Call {n}, or 555-123-4567." for n in numbers])
+    for number, text in zip(numbers, found, strict=True):
+        assert number not in text and "555-123-4567" not in text
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"Call {number}, or 555-123-4567.")
+        assert text.startswith(f"Call {number[:3]}")
+    assert len({re.sub(r"\(0\)|\D", "", text) for text in found[1:4]}) == 1
+    assert pseudonymised(spark, ["+49 30 1234567 2024-01-15"])[0].split() == " ".join(pseudonymised(spark, ["+49 30 1234567", "2024-01-15"])).split()
+
+    dates = ["31.12.1999", "12/31/1999", "31/12/1999", "03/04/2001", "1.2.2003", "31-12-1999", "1999-12-31"]
+    new = pseudonymised(spark, dates)
+    forms = [("%d.%m.%Y",), ("%m/%d/%Y",), ("%d/%m/%Y",), ("%d/%m/%Y", "%m/%d/%Y"), ("%d.%m.%Y",), ("%d-%m-%Y",), ("%Y-%m-%d",)]
+    for old, put, kinds in zip(dates, new, forms, strict=True):
+        assert old != put and all(datetime.strptime(put, kind) for kind in kinds)
+    same = ["31.02.1999", "13/13/1999", "version 1.2.3", "1/2/3"]
+    assert pseudonymised(spark, same) == same
+    month = [f"{m:02}/{d:02}/2001" for m in range(1, 13) for d in range(1, 29)]
+    assert len(set(pseudonymised(spark, month))) == len(month)
+
+
 def test_feistel_is_a_permutation(spark):
     pairs = spark.range(21).select((F.col("id") / 7).cast("long").alias("a"), (F.col("id") % 7).alias("b"))
     mixed = pairs.select(pseudonyms.feistel("k", "test", F.col("a"), F.col("b"), F.lit(3), F.lit(7)).alias("m")).collect()
