@@ -21,13 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Markup: comments, elements whose content isn't text, declarations, and tags with quoted attributes.
+#: A head holds no text but its title, so it needn't be closed.  Self-closed elements have no content.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|head|svg|iframe|object|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|template|noscript|title|svg|iframe|object|textarea|select)\b"
+    r"(?!/>|(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=[\s\"'])/>)(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
 )
+#: The end of a self-closed tag's attributes; a slash may also end an unquoted address.
+SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/$")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Elements that run on within a line; every other tag ends a block.
 INLINE = frozenset(
@@ -104,10 +108,10 @@ def blocks(page: str) -> list[Block]:
         name = name.lower()
         if name in INLINE:
             if name == "a":
-                links_open = 0 if match[2] else 1
+                links_open = 0 if match[2] or SELF_CLOSED.search(match[4]) else 1
             continue
         close()
-        if name in VOID:
+        if name in VOID or SELF_CLOSED.search(match[4]):
             continue
         if match[2]:
             for depth in range(len(stack) - 1, 0, -1):
@@ -122,7 +126,7 @@ def blocks(page: str) -> list[Block]:
         names = " ".join("".join(n) for n in NAMES.findall(match[4])) if match[4] else ""
         bad = name in BOILERPLATE_TAGS or bool(names and BOILERPLATE_NAMES.search(names))
         good = name in ARTICLE_TAGS or bool(names and ARTICLE_NAMES.search(names))
-        inside = name not in ("body", "html")
+        inside = name not in ("body", "head", "html")
         stack.append(Element(name, number, inside and (above.boilerplate or bad), above.article or inside and good and not bad))
     add(page[at:])
     close()

@@ -101,6 +101,20 @@ def test_main_text_of_a_page(spark):
     assert [r.text for r in found[:3]] == [text, "", ""] and len(found) == 5
 
 
+STORY = "The river rose all night, and by the morning the lower street stood under water."
+
+
+def test_unclosed_head_and_self_closed_elements():
+    for start in (
+        "<html><head><title>T</title><meta charset=utf-8><body>",
+        "<head><title>T</title><script>'<div>not text</div>'</script>",
+        "<head><title>T</title></head><body><svg class='i' width=\"5\" />",
+        "<body><svg/><iframe src='x'/><a name='top'/>",
+    ):
+        assert main_text.extract(f"{start}<article><p>{STORY}</p></article>") == STORY
+    assert main_text.extract(f"<svg><text>Chart</text></svg><article><a href=http://a.org/>A</a><p>{STORY}</p></article>").endswith(STORY)
+
+
 def brute_cut(odds, edges):
     """Least cost over all labellings: a kept node costs its sink capacity, a dropped one its source capacity."""
     n = len(odds)
