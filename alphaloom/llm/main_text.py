@@ -13,8 +13,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
-from dataclasses import dataclass, field
+from collections import Counter, deque
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,12 +41,20 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements, and words in class, id and role, that hold boilerplate or the article.
 BOILERPLATE_TAGS = frozenset("nav footer header aside form button menu dialog".split())
 ARTICLE_TAGS = frozenset("article main".split())
+WORDS = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comment[a-z]*|consent|cookies?|copyright|disqus|footer|gdpr|header|login|masthead|menu|modal|nav|"
+    r"navbar|navigation|newsletter|notice|notification|pagination|popup|promo[a-z]*|recommend[a-z]*|related|replies|reply|search|share|sharing|"
+    r"sidebar|signup|skip|social|sponsor[a-z]*|subscribe|tags|toolbar|widget)"
+)
+PLACES = (
+    r"(?:site|main|top|bottom|left|right|global|primary|secondary|mobile|area|articles|bar|block|box|buttons?|container|form|inner|items?|"
+    r"links?|list|posts|section|stories|wrap|wrapper|\d+)"
+)
+#: Whole names only: 'cookie-notice' and 'site-footer' are boilerplate, 'has-sidebar' and 'tag-python' aren't.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment\w*|consent|cookies?|copyright|disqus|footer|gdpr|header|login|masthead|menu|modal|nav|"
-    r"navbar|navigation|newsletter|notice|notification|pagination|popup|promo\w*|recommend\w*|related|replies|reply|search|share|sharing|"
-    r"sidebar|signup|skip|social|sponsor\w*|subscribe|tags?|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    rf"(?:^|\s)(?:tag|(?:{PLACES}[_-]+)*{WORDS}(?:[_-]+(?:{WORDS}|{PLACES}))*)(?:$|\s)", re.IGNORECASE
 )
+COMMENT_NAMES = re.compile(r"(?:^|\s)comment(?:[_-](?:body|content|item|inner|text|wrapper))?(?:$|\s)", re.IGNORECASE)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.IGNORECASE)
 
 #: Weights of the classifier, in log odds of being content.
@@ -70,9 +78,7 @@ class Block:
 class Element:
     name: str
     number: int
-    boilerplate: bool
     article: bool
-    linked: bool = field(default=False)
 
 
 def blocks(page: str) -> list[Block]:
@@ -80,14 +86,16 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     linked, links_open, number = 0, 0, 0
-    stack = [Element("", 0, False, False)]
+    stack = [Element("", 0, False)]
+    marked: set[int] = set()
+    articles: set[int] = set()
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split()) if parts else ""
         if text:
             top = stack[-1]
-            found.append(Block(tuple(e.number for e in stack), top.boilerplate, top.article, text, linked))
+            found.append(Block(tuple(e.number for e in stack), False, top.article, text, linked))
         parts.clear()
         linked = 0
 
@@ -124,15 +132,42 @@ def blocks(page: str) -> list[Block]:
         number += 1
         above = stack[-1]
         names = " ".join("".join(n) for n in NAMES.findall(match[4])) if match[4] else ""
-        bad = name in BOILERPLATE_TAGS or bool(names and BOILERPLATE_NAMES.search(names))
+        own_article = name in ARTICLE_TAGS and not COMMENT_NAMES.search(names)
+        bad = not own_article and (name in BOILERPLATE_TAGS or bool(names and BOILERPLATE_NAMES.search(names)))
         good = name in ARTICLE_TAGS or bool(names and ARTICLE_NAMES.search(names))
         inside = name not in ("body", "head", "html")
-        stack.append(Element(name, number, inside and (above.boilerplate or bad), above.article or inside and good and not bad))
+        if inside and bad:
+            marked.add(number)
+        if own_article:
+            articles.add(number)
+        stack.append(Element(name, number, above.article or inside and good and not bad))
     add(page[at:])
     close()
+    if marked:
+        mark_boilerplate(found, marked, articles)
     return found
 
 
+def mark_boilerplate(found: list[Block], marked: set[int], articles: set[int]) -> None:
+    """Mark the blocks in ``marked`` elements, but for those elements that wrap the page's article.
+
+    Such a wrapper holds more text in ``articles`` than the page has article text outside all
+    marked elements, or holds most of the text of a page that has no article text outside them.
+    """
+    around = [marked.intersection(b.path) for b in found]
+    whole = sum(len(b.text) for b in found)
+    outside = sum(len(b.text) for b, over in zip(found, around, strict=True) if b.article and not over)
+    held, told = Counter(), Counter()
+    for block, over in zip(found, around, strict=True):
+        in_article = bool(over) and not articles.isdisjoint(block.path)
+        for number in over:
+            held[number] += len(block.text)
+            told[number] += in_article * len(block.text)
+    wrappers = {n for n in held if told[n] > outside or not outside and 2 * held[n] > whole}
+    for block, over in zip(found, around, strict=True):
+        block.boilerplate = not over <= wrappers
+
+
 def log_odds(block: Block) -> float:
     """The classifier's log odds that a block is content."""
     words = block.text.count(" ") + 1

@@ -115,6 +115,21 @@ def test_unclosed_head_and_self_closed_elements():
     assert main_text.extract(f"<svg><text>Chart</text></svg><article><a href=http://a.org/>A</a><p>{STORY}</p></article>").endswith(STORY)
 
 
+def test_names_that_only_contain_a_boilerplate_word():
+    menu, short = "<nav><a href='/'>Home</a></nav>", "<h2>Floods</h2><p>It rained.</p>"
+    wanted = f"Floods It rained. {STORY}"
+    for page in (
+        f"{menu}<article class='post hentry tag-python tag-social'>{short}<p>{STORY}</p></article>",
+        f"{menu}<div class='content has-sidebar'>{short}<p>{STORY}</p></div>",
+        f"<form id='aspnetForm'>{menu}<div class='content'>{short}<p>{STORY}</p></div></form><footer><div class='text'>Imprint</div></footer>",
+        f"<div class='widget'>{menu}<article>{short}<p>{STORY}</p></article></div>",
+    ):
+        assert main_text.extract(page) == wanted
+    remarks = "<article class='comment-body'><p>A reader says that this is a very long and winding remark.</p></article>" * 9
+    page = f"<article>{short}<p>{STORY}</p></article><div class='comments-area'>{remarks}</div><div class='site-footer'>Imprint of the paper.</div>"
+    assert main_text.extract(page) == wanted
+
+
 def brute_cut(odds, edges):
     """Least cost over all labellings: a kept node costs its sink capacity, a dropped one its source capacity."""
     n = len(odds)
