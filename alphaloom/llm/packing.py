@@ -9,6 +9,7 @@ documents at sequence boundaries, and records that cross one continue in the nex
 from __future__ import annotations
 
 import base64
+import json
 import re
 from collections.abc import Iterable, Iterator
 
@@ -36,20 +37,23 @@ PIECES_PER_BATCH = 5_000
 class Tokenizer(dict):
     """Byte-level BPE; remembers the ids of frequent words (as little-endian 32-bit bytes)."""
 
-    current: tuple[bytes, Tokenizer] | None = None
+    current: tuple[tuple[bytes, dict[str, int]], Tokenizer] | None = None
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         super().__init__()
         merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding(
             "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
         )
+        self.added = {token: np.array([i], "<u4").tobytes() for token, i in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(longest_first)})") if added else None
 
     @classmethod
-    def of(cls, ranks: bytes) -> Tokenizer:
+    def of(cls, ranks: bytes, added: dict[str, int]) -> Tokenizer:
         """The worker's tokenizer for this vocabulary, built once."""
-        if cls.current is None or cls.current[0] != ranks:
-            cls.current = (ranks, cls(ranks))
+        if cls.current is None or cls.current[0] != (ranks, added):
+            cls.current = ((ranks, added), cls(ranks, added))
         return cls.current[1]
 
     def __missing__(self, piece: str) -> bytes:
@@ -61,7 +65,14 @@ class Tokenizer(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        """Token ids of a whole text.  A blank always starts the piece of the word after it."""
+        """Token ids of a whole text.  Added tokens in it have their own ids and part the text."""
+        if self.at_added is None or not self.at_added.search(text):
+            return self.plain_ids(text)
+        parts = self.at_added.split(text)
+        return b"".join([self.added[part] if i % 2 else self.plain_ids(part) for i, part in enumerate(parts) if part])
+
+    def plain_ids(self, text: str) -> bytes:
+        """Token ids of a text without added tokens.  A blank always starts the piece of the word after it."""
         if RUNS_OF_SPACE.search(text):
             return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
         first, *rest = text.split(" ")
@@ -74,12 +85,18 @@ def read_ranks(tokenizer_dir: str) -> bytes:
         return file.read()
 
 
-def _tokenise(ranks: bytes):
+def read_added_tokens(tokenizer_dir: str) -> dict[str, int]:
+    """The tokens that are found in a text before it is split into words, with their ids."""
+    with open(f"{tokenizer_dir}/byte_bpe_50k.json", encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def _tokenise(ranks: bytes, added: dict[str, int]):
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        tokenizer = Tokenizer.of(ranks)
+        tokenizer = Tokenizer.of(ranks, added)
         for batch in batches:
             ids = [tokenizer.ids(text.as_py() or "") + end for text in batch["text"]]
             tokens = np.array([len(x) // 4 for x in ids], np.int64)
@@ -141,7 +158,7 @@ def pack(
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     tokens = stage(
         rows.mapInArrow(
-            _tokenise(read_ranks(tokenizer_dir)),
+            _tokenise(read_ranks(tokenizer_dir), read_added_tokens(tokenizer_dir)),
             "doc_id long, part int, part_start long, doc_tokens long, ids binary",
         ),
         "tokens",

@@ -35,7 +35,7 @@ def test_sources_reach_their_weights(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
-TEXTS = ["Plain text.", None, "", "  two  blanks \n and \t tabs  ", "a\n \nb <|endoftext|> é 漢字", "it's 12 345's " * 900, "Plain text."]
+TEXTS = ["Plain text.", None, "", "  two  blanks \n and \t tabs  ", "a\n \nb <|endoftext|> é 漢字", "<|endoftext|><|endoftext|>  a \n<|endoftext|>", "it's 12 345's " * 900, "Plain text."]
 
 
 def test_packing_round_trip(spark):
@@ -49,7 +49,6 @@ def test_packing_round_trip(spark):
         place += piece.length
     stream = np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist()
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     expected = Counter(tuple(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in TEXTS)
     found, document = Counter(), []
     for token in stream:
