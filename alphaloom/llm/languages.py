@@ -21,6 +21,7 @@ from alphaloom.llm.texts import LOWER_ASCII, stage
 
 #: Trigrams are counted in this many hashed slots for each language.
 SLOTS = 1 << 16
+#: About so many distinct texts of each language are learned from, or all if there are fewer.
 TRAINING_DOCUMENTS = 20_000
 #: How often a declared language and one in the address are right.
 DECLARED_RIGHT, ADDRESS_RIGHT = 0.9, 0.8
@@ -53,12 +54,17 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_trigrams(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
-    """Log probability of each slot by language, from a random ``limit`` of ``documents`` (text, lang)."""
-    usable = documents.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, limit / max(usable.count(), 1))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    """Log probability of each slot by language, for every language of ``documents`` (text, lang).
+
+    Each language is learned from about ``limit`` of its distinct texts, drawn at random.
+    """
+    usable = documents.where("lang IS NOT NULL AND text IS NOT NULL").select(F.lower("lang").alias("lang"), "text")
+    texts = usable.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts"))
+    shares = texts.select("lang", (F.lit(float(limit)) / F.col("texts")).alias("share"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sample = usable.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text").distinct()
     counts = (
-        sample.select(F.lower("lang").alias("lang"), F.col("text").cast("binary").alias("text"))
+        sample.select("lang", F.col("text").cast("binary").alias("text"))
         .mapInArrow(_count, "lang string, slot int, times long")
         .groupBy("lang", "slot")
         .agg(F.sum("times").alias("times"))

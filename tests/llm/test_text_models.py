@@ -101,6 +101,16 @@ def test_fingerprints_follow_edits(spark):
     assert lexicon_prints.edit_fingerprints(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    rows = [(f"common words number {i}", "en") for i in range(3_000)] + [("one text in many copies", "en")] * 1_500
+    rows += [("harvinainen kieli", "fi"), ("harvinainen kieli", "FI"), (None, "sv")]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = languages.learn_trigrams(table, limit=100)
+    assert set(model) == {"en", "fi"}
+    once = languages.learn_trigrams(table.distinct(), limit=100)
+    assert all(np.array_equal(model[lang], once[lang]) for lang in model)
+
+
 @pytest.mark.parametrize("limit", [None, 0])
 def test_languages_combine_evidence(spark, limit):
     texts = {"en": "the weather was fine and they went there with the others", "de": "das wetter war schön und sie gingen mit den anderen dorthin"}
