@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from alphaloom.llm import (
     context_tree,
     exact_copies,
+    filter_audit,
     languages,
     lexicon_prints,
     main_text,
     mixing,
     packing,
     pseudonyms,
+    repeated_lines,
     simhash,
+    spellings,
     toxicity,
 )
 from alphaloom.llm.texts import send_package
@@ -97,3 +100,33 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = main_text.extract_main_text(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many lines it loses to newer documents, and a digest of what stays."""
+    documents = read(spark, tables_dir, "documents")
+    index = repeated_lines.insert(repeated_lines.LineIndex(min_documents=3, min_chars=20), documents)
+    return repeated_lines.clean(index, documents).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def filter_interactions_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order of applying them."""
+    failures = filter_audit.document_failures(read(spark, tables_dir, "documents"))
+    # Grouped, so that a repeated label doesn't repeat its document.
+    labels = read(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    return filter_audit.filter_interactions(
+        failures.join(labels, "doc_id", "left"),
+        F.col("source"),
+        {name: F.col(name) for name in "ABCDE"},
+        {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")},
+    )
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the documents with its more frequent spelling; one word in 97 has lost a letter."""
+    words = spellings.count_words(read(spark, tables_dir, "documents"), min_letters=5, min_count=3, typo_one_in=97)
+    return spellings.group_spellings(words)
