@@ -9,7 +9,7 @@ key) is combined before the shuffle instead of piling into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import normalize_symbol
@@ -26,8 +26,20 @@ def consolidate_bars(valid_lines: DataFrame) -> DataFrame:
     ``n_lines`` counts every valid line of the key, repeats included.  Nothing
     else is cleaned: incomplete bars, zero volume and odd prices stay.
     """
+    return _latest_fetch(valid_lines, F.count(F.lit(1)))
+
+
+def merge_bars(bars: DataFrame) -> DataFrame:
+    """One bar per (symbol, date) from bars consolidated from separate sets of lines.
+
+    The same as consolidating all their lines together.
+    """
+    return _latest_fetch(bars, F.sum("n_lines"))
+
+
+def _latest_fetch(rows: DataFrame, n_lines: Column) -> DataFrame:
     best = F.max(F.struct(*[F.col(c) for c in LINE_PREFERENCE])).alias("best")
-    agg = valid_lines.groupBy("symbol", "date").agg(best, F.count(F.lit(1)).alias("n_lines"))
+    agg = rows.groupBy("symbol", "date").agg(best, n_lines.alias("n_lines"))
     return agg.select(
         "symbol",
         "date",

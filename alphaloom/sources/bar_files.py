@@ -1,7 +1,7 @@
-"""Landed bar files: validation, quarantine, per-ticker layout and text export.
+"""Landed bar files: validation, quarantine, per-ticker layout, text export and import.
 
-A bar line is valid when its date text parses strictly as ``yyyy-MM-dd``.
-Invalid lines are never silently dropped: they go to a quarantine table with
+A bar line is valid when its date text parses strictly as ``yyyy-MM-dd`` and, where it was
+read from text, all its numbers do too.  Invalid lines are never silently dropped: they go to a quarantine table with
 their raw values, so that valid plus quarantined lines always equal the input.
 """
 
@@ -26,19 +26,25 @@ MERGED_SCHEMA = T.StructType(
     ]
 )
 
+#: Text of a line whose numbers or fields can't be read.
+MALFORMED = "malformed"
+
 
 def classify_bar_lines(lines: DataFrame) -> DataFrame:
     """Add the canonical ``symbol``, the parsed ``bar_date`` and an ``is_valid`` flag.
 
     Raw columns are kept so that either side of the split can be projected
-    from one pass over the input.
+    from one pass over the input.  Lines read from text may have a column ``malformed``
+    with the text of those that don't fit the schema.
     """
+    malformed = F.col(MALFORMED) if MALFORMED in lines.columns else F.lit(None).cast("string")
     return lines.withColumns(
         {
             "symbol": normalize_symbol("name"),
             "bar_date": parse_bar_date("date"),
+            MALFORMED: malformed,
         }
-    ).withColumn("is_valid", F.col("bar_date").isNotNull())
+    ).withColumn("is_valid", F.col("bar_date").isNotNull() & F.col(MALFORMED).isNull())
 
 
 def valid_bar_lines(classified: DataFrame) -> DataFrame:
@@ -58,7 +64,7 @@ def valid_bar_lines(classified: DataFrame) -> DataFrame:
 
 
 def quarantined_bar_lines(classified: DataFrame) -> DataFrame:
-    """Lines whose date text is not a strict ISO day, with their raw values."""
+    """Invalid lines with their raw values, the reason and, where it was unreadable, the text of the line."""
     return classified.where(~F.col("is_valid")).select(
         "date",
         "open",
@@ -70,7 +76,8 @@ def quarantined_bar_lines(classified: DataFrame) -> DataFrame:
         "source_file",
         "run_id",
         "fetched_at",
-        F.lit("invalid date text").alias("reason"),
+        F.when(F.col(MALFORMED).isNull(), F.lit("invalid date text")).otherwise("unreadable line").alias("reason"),
+        MALFORMED,
     )
 
 
@@ -100,6 +107,7 @@ def split_bar_lines_to_tables(lines: DataFrame, path: str) -> tuple[DataFrame, D
         "source_file",
         "run_id",
         "fetched_at",
+        MALFORMED,
     )
     out.write.mode("overwrite").partitionBy("line_status").parquet(path)
     return stored_bar_lines(lines.sparkSession, path, out.schema)
@@ -131,7 +139,8 @@ def stored_bar_lines(spark, path: str, schema: T.StructType | None = None) -> tu
         "source_file",
         "run_id",
         "fetched_at",
-        F.lit("invalid date text").alias("reason"),
+        F.when(F.col(MALFORMED).isNull(), F.lit("invalid date text")).otherwise("unreadable line").alias("reason"),
+        MALFORMED,
     )
     return valid, quarantine
 
@@ -165,17 +174,21 @@ def tag_symbol_from_file(lines: DataFrame) -> DataFrame:
 
 
 def _plain_number_text(col: str) -> F.Column:
-    """Decimal text without exponent (Java prints 0.0001 as ``1.0E-4``) where that reads back equal."""
+    """A double's shortest text without exponent: ``1.5E-4`` becomes 0.00015, ``1.5E10`` 15000000000.
+
+    Only the decimal point moves, so the text reads back equal.
+    """
     text = F.col(col).cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"0+$", ""),
-        r"\.$",
-        "",
-    )
-    exact = plain.cast("double") == F.col(col)
-    return F.when(text.contains("E"), F.when(exact, plain).otherwise(text)).otherwise(
-        F.regexp_replace(text, r"\.0$", "")
+    form = r"^(-?)([0-9])\.([0-9]+?)0*E(-?[0-9]+)$"
+    sign, first, rest = (F.regexp_extract(text, form, i) for i in (1, 2, 3))
+    rest = F.when(rest == "0", F.lit("")).otherwise(rest)
+    shift, places = F.regexp_extract(text, form, 4).cast("int"), F.length(rest)
+    moved = (
+        F.when(shift < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), first, rest))
+        .when(places <= shift, F.concat(first, rest, F.repeat(F.lit("0"), shift - places)))
+        .otherwise(F.concat(first, F.substring(rest, F.lit(1), shift), F.lit("."), F.substring(rest, shift + 1, places)))
     )
+    return F.when(text.contains("E"), F.concat(sign, moved)).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def merged_bar_text(lines: DataFrame, *carried: str) -> DataFrame:
@@ -228,26 +241,81 @@ def read_merged_bar_file(spark, path: str) -> DataFrame:
     )
 
 
-def read_bar_csv_files(spark, path: str) -> DataFrame:
-    """The downloader's headered CSV files as landed bar lines.
-
-    What is known of a whole file lies in its folder names, as
-    ``source_file=.../run_id=.../fetched_at=...``.  The ticker comes from the file's name,
-    whatever the lines say; files not named ``<TICKER>_data.csv`` are left out.
-    """
-    per_file = [BAR_LINES_SCHEMA[c] for c in ("source_file", "run_id", "fetched_at")]
-    lines = (
-        spark.read.schema(T.StructType([*MERGED_SCHEMA.fields, *per_file]))
+def _read_bar_text(spark, path: str, *per_file: T.StructField) -> DataFrame:
+    """Headered CSV bars; a line with an unreadable number or missing fields has its text in ``malformed``."""
+    return (
+        spark.read.schema(T.StructType([*MERGED_SCHEMA.fields, *per_file, T.StructField(MALFORMED, T.StringType())]))
         .option("header", True)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", MALFORMED)
+        .option("columnPruning", False)  # or a line would count as readable when its bad field isn't asked for
         .option("nullValue", MISSING_FIELD)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def _known_from_file(lines: DataFrame) -> DataFrame:
+    """The columns that plain files lack: the file's name, no run, and when the file was last changed."""
+    return lines.withColumns(
+        {
+            "source_file": _decoded(F.col("_metadata.file_name")),
+            "run_id": F.lit(None).cast("long"),
+            "fetched_at": F.col("_metadata.file_modification_time"),
+        }
+    )
+
+
+def _decoded(file_name: F.Column) -> F.Column:
+    """A file's name with ``%2F`` and the like replaced by the characters they stand for.
+
+    Spark gives the name as part of a URI, so characters that the writer escaped are escaped twice.
+    """
+    for _ in range(2):
+        file_name = F.coalesce(F.try_url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B"))), file_name)
+    return file_name
+
+
+def read_combined_bar_file(spark, path: str) -> DataFrame:
+    """Landed bar lines from one CSV file of all tickers, each named in its lines."""
+    return _known_from_file(_read_bar_text(spark, path).withColumnRenamed("Name", "name")).select(
+        *BAR_LINES_SCHEMA.names, MALFORMED
+    )
+
+
+def list_bar_files(spark, folder: str) -> DataFrame:
+    """(source_file, symbol) of every file in a flat folder; ``symbol`` is NULL where the name doesn't fit.
+
+    The files aren't opened.
+    """
+    files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_name").alias("uri_name"))
+    return files.select("uri_name", _decoded(F.col("uri_name")).alias("source_file")).withColumn("symbol", file_symbol())
+
+
+def read_bar_csv_files(spark, path: str, symbols: DataFrame | None = None) -> DataFrame:
+    """The downloader's headered CSV files as landed bar lines.
+
+    The files lie in one flat folder, or in folders named
+    ``source_file=.../run_id=.../fetched_at=...`` that say what is known of a whole file.  The
+    ticker comes from the file's name, whatever the lines say; files not named
+    ``<TICKER>_data.csv`` are left out, and :func:`list_bar_files` names them.  With
+    ``symbols`` only those tickers' files are opened in a flat folder.
+    """
+    if "source_file" in spark.read.format("binaryFile").load(path).columns:
+        lines = _read_bar_text(spark, path, *[BAR_LINES_SCHEMA[c] for c in ("source_file", "run_id", "fetched_at")])
+    else:
+        lines = _read_bar_text(spark, path)
+        if symbols is not None:
+            # One name per wanted ticker, so that Spark skips the other files when it lists them.
+            files = list_bar_files(spark, path).join(symbols, "symbol", "left_semi")
+            lines = lines.where(F.col("_metadata.file_name").isin([row.uri_name for row in files.collect()]))
+        lines = _known_from_file(lines)
     named = lines.drop("Name").withColumn("name", file_symbol("source_file"))
-    return named.where("name IS NOT NULL").select(*BAR_LINES_SCHEMA.names)
+    if symbols is not None:
+        named = named.join(symbols.select(F.col("symbol").alias("name")), "name", "left_semi")
+    return named.where("name IS NOT NULL").select(*BAR_LINES_SCHEMA.names, MALFORMED)
 
 
 def write_bars_by_symbol(bars: DataFrame, path: str, target_rows_per_file: int = 1_000_000) -> None:

@@ -16,6 +16,7 @@ from alphaloom.plans.ingest import (
     traded_without_lines,
 )
 from alphaloom.schema import BAR_LINES_SCHEMA, TICKER_LIST_SCHEMA
+from alphaloom.sources.bars_table import BarsTable
 from frames import duck_connection
 
 ABSENT_SQL = r"""
@@ -81,7 +82,7 @@ def test_order_and_split_of_batches_do_not_matter(spark, tmp_path):
         for batch, folder in order:
             table = consolidate_bars_job(spark, folder, out, batch)
         assert sorted(table.collect()) == expected
-        assert spark.read.parquet(f"{out}/lines").where("line_status = 'quarantine'").count() == 2
+        assert BarsTable(spark, out).quarantine().count() == 2
     # A batch that runs again without a line takes that line's bar away.
     land(spark, f"{tmp_path}/old", OLD[:1])
     assert sorted(consolidate_bars_job(spark, old, out, "a").collect()) == expected[:1]
