@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from alphaloom.schema import BEAR_THRESHOLD, BULL_THRESHOLD, EPS, PERIODS_PER_YEAR
 
-# Strict ISO day text: four-digit year, two-digit month and day, nothing else.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Strict ISO day text: four-digit year from 0001 on, two-digit month and day, nothing else.
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 # White space stripped from both ends of ticker text: blank, tab, line feed,
@@ -43,7 +43,8 @@ def parse_bar_date(col: Column | str) -> Column:
     Anything else (slashes, day-first, padding, empty text, 2019-02-30) gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # A cast is many times faster than parsing by a format, and the pattern leaves it no choice.
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def clean_double(col: Column | str) -> Column:

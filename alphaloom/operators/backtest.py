@@ -3,10 +3,8 @@
 A backtest here is column arithmetic over a table of historical signals, not
 an order simulator.  Every per-ticker quantity is a window over
 ``(keys..., symbol)`` ordered by date, where ``keys`` names the model and any
-parameter being varied (cost, thresholds, execution lag, ablation variant).
-A grid of parameters is therefore one plan with one exchange: the rows are
-replicated per grid point by ``explode`` and the windows simply partition by
-the grid columns as well.
+parameter that a column of the scores varies.  For whole grids of thresholds, costs
+and lags, :func:`grid_days` keeps one copy of the rows with a column per grid point.
 
 Portfolio curves reduce to one row per (keys, date) before anything is
 ordered whole, so the only unpartitioned work is over the calendar.
@@ -109,6 +107,69 @@ def backtest(
     return df.select(*extra, *[c for c in LEDGER_COLUMNS if c in df.columns])
 
 
+def grid_days(tail_scores: DataFrame, points: Sequence[dict[str, float]]) -> DataFrame:
+    """What every day adds to the portfolio of each model under each of several settings.
+
+    A point of the grid gives values for some of ``bull``, ``bear``, ``cost`` and
+    ``execution_lag``, as in :func:`backtest`; all points name the same ones.  Points are further
+    columns of one window over the tail rows, not copies of the rows.  Only the sums per day are
+    then repeated: (model, the point's values, date, change, trades, longs, rows, started), with
+    ``started`` the tickers whose first row it is.
+    """
+    w = Window.partitionBy("model", "symbol").orderBy("date")
+    wcum = w.rowsBetween(Window.unboundedPreceding, 0)
+    usual = {"bull": BULL_THRESHOLD, "bear": BEAR_THRESHOLD, "cost": COST_PER_SIDE, "execution_lag": 0}
+    settings = {i: usual | point for i, point in enumerate(points)}
+
+    def each(make) -> dict[str, Column]:
+        columns = [make(i, setting) for i, setting in settings.items()]
+        return {name: column for name, column in columns}
+
+    rows = tail_scores.select("model", "symbol", "date", "prob", "market_regime", "daily_return").withColumns(
+        each(lambda i, p: (f"signal_{i}", regime_signal("prob", "market_regime", p["bull"], p["bear"])))
+    )
+    rows = rows.withColumns(
+        each(lambda i, p: (f"position_{i}", F.lag(f"signal_{i}", p["execution_lag"], 0).over(w) if p["execution_lag"] else F.col(f"signal_{i}")))
+        | {"first": F.row_number().over(w) == 1}
+    )
+    rows = rows.withColumns(
+        each(lambda i, p: (f"trade_{i}", (F.col(f"position_{i}") != F.lag(f"position_{i}", 1, 0).over(w)).cast("int")))
+    )
+    growth = {i: 1 + F.col(f"position_{i}") * F.col("daily_return") - F.col(f"trade_{i}") * F.lit(p["cost"]) for i, p in settings.items()}
+    rows = rows.withColumns(each(lambda i, p: (f"equity_{i}", F.product(growth[i]).over(wcum))))
+    rows = rows.withColumns(
+        each(lambda i, p: (f"change_{i}", F.col(f"equity_{i}") - F.lag(f"equity_{i}", 1, 1.0).over(w)))
+    )
+    days = rows.groupBy("model", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("first").alias("started"),
+        *[F.sum(f"{name}_{i}").alias(f"{name}_{i}") for i in settings for name in ("change", "trade", "signal")],
+    )
+    sums = [
+        F.struct(
+            *[F.lit(value).alias(name) for name, value in points[i].items()],
+            F.col(f"change_{i}").alias("change"),
+            F.col(f"trade_{i}").alias("trades"),
+            F.col(f"signal_{i}").alias("longs"),
+        )
+        for i in settings
+    ]
+    return days.select("model", "date", "rows", "started", F.explode(F.array(*sums)).alias("point")).select(
+        "model", "point.*", "date", "rows", "started"
+    )
+
+
+def grid_metrics(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`curve_metrics` per ``keys`` from :func:`grid_days`, with ``trades`` and ``long_share``."""
+    whole = Window.partitionBy(*keys)
+    running = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    curve = days.select(*keys, "date", (1 + F.sum("change").over(running) / F.sum("started").over(whole)).alias("equity"))
+    counts = days.groupBy(*keys).agg(
+        F.sum("trades").alias("trades"), (F.sum("longs") / F.sum("rows")).alias("long_share")
+    )
+    return curve_metrics(curve, keys).join(counts, list(keys))
+
+
 def lagged_signal(lag: Column, lags: Sequence[int], by_date) -> Column:
     """The signal ``lag`` rows earlier, 0 when there is none; ``lags`` lists all values of ``lag``."""
     if not lags or min(lags) < 0:
@@ -279,11 +340,8 @@ def symbol_curve_metrics(ledger: DataFrame, periods: int = PERIODS_PER_YEAR) ->
     )
 
 
-def symbol_summary(
-    ledger: DataFrame, market: DataFrame, model: int, periods: int = PERIODS_PER_YEAR
-) -> DataFrame:
-    """The winner's annual return and terminal excess per ticker, plus a portfolio row."""
-    own = ledger.where(F.col("model") == model)
+def symbol_summary(own: DataFrame, market: DataFrame, periods: int = PERIODS_PER_YEAR) -> DataFrame:
+    """Annual return and terminal excess per ticker of one model's ledger, plus a portfolio row."""
     per_symbol = own.groupBy("model", "symbol").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max_by("equity", "date").alias("_final"),

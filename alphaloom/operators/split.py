@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alphaloom.functions.columns import pearson, self_correlation
 from alphaloom.schema import (
     FULL_FEATURES,
     TAIL_FRACTION_DEN,
@@ -97,35 +96,49 @@ def scale_features(split: DataFrame, cols: list[str] = FULL_FEATURES) -> DataFra
     return scaled.select("symbol", "date", "split", *[f"{c}_z" for c in cols])
 
 
+def correlations(rows: DataFrame, cols: list[str]) -> dict[tuple[str, str], float | None]:
+    """Pearson correlation of every pair of columns; None where one of them is constant.
+
+    A first aggregate finds the means, a second the sums of products around them: one matrix
+    of plain sums, which each task adds up by itself.  Only its few scalars reach the driver.
+    Rows with a NULL in one of the columns are left out.
+    """
+    x = {c: F.col(c).cast("double") for c in cols}
+    known = rows.dropna(subset=cols)
+    first = known.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.avg(x[c]).alias(f"mean_{c}") for c in cols],
+        *[(F.min(x[c]) < F.max(x[c])).alias(f"varies_{c}") for c in cols],
+    ).first()
+    moving = [c for c in cols if first["rows"] > 1 and first[f"varies_{c}"]]
+    found: dict[tuple[str, str], float | None] = {(a, b): None for a in cols for b in cols}
+    if not moving:
+        return found
+    off = {c: x[c] - F.lit(first[f"mean_{c}"]) for c in moving}
+    pairs = [(a, b) for i, a in enumerate(moving) for b in moving[i:]]
+    sums = known.agg(*[F.sum(off[a] * off[b]) for a, b in pairs]).first()
+    matrix = dict(zip(pairs, sums, strict=True))
+    for a, b in pairs:
+        corr = 1.0 if a == b else matrix[a, b] / (matrix[a, a] ** 0.5 * matrix[b, b] ** 0.5)
+        found[a, b] = found[b, a] = corr
+    return found
+
+
 def feature_corr(train: DataFrame, cols: list[str] = FULL_FEATURES) -> DataFrame:
     """Pearson matrix of the features on pooled training rows, in long form (a, b, corr).
 
-    One aggregate computes each unordered pair once; NULL where a column is constant.
+    NULL where a column is constant.
     """
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(self_correlation(F.col(a).cast("double")).alias(f"{a}__{a}"))
-        for b in cols[i + 1 :]:
-            aggs.append(pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}"))
-    wide = train.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = f"{a}__{b}" if i <= j else f"{b}__{a}"
-            entries.append(f"'{a}', '{b}', `{key}`")
-    return wide.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) as (feature_a, feature_b, corr)")
+    rows = [(a, b, corr) for (a, b), corr in correlations(train, cols).items()]
+    return train.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")
 
 
 def target_corr(train: DataFrame, cols: list[str] = FULL_FEATURES, target: str = "target_alpha") -> DataFrame:
     """Rank features by signed correlation with the target; the target's own row is 1.0."""
-    aggs = [pearson(F.col(c).cast("double"), target).alias(c) for c in cols]
-    aggs.append(self_correlation(target).alias(target))
-    wide = train.agg(*aggs)
-    names = cols + [target]
-    stack = ", ".join(f"'{n}', `{n}`" for n in names)
-    long = wide.selectExpr(f"stack({len(names)}, {stack}) as (feature, corr)")
-    w = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("feature"))
-    return long.withColumn("rank", F.row_number().over(w).cast("int"))
+    found = correlations(train, [*cols, target])
+    ranked = sorted(((c, found[c, target]) for c in [*cols, target]), key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    rows = [(feature, corr, rank) for rank, (feature, corr) in enumerate(ranked, 1)]
+    return train.sparkSession.createDataFrame(rows, "feature string, corr double, rank int")
 
 
 def chronological_parts(features: DataFrame, parts: int) -> DataFrame:

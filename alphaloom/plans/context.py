@@ -18,7 +18,7 @@ from alphaloom.operators.bars import consolidate_bars, drop_incomplete, listed_s
 from alphaloom.operators.features import build_features
 from alphaloom.operators.market import market_context
 from alphaloom.operators.split import chrono_split
-from alphaloom.session import written
+from alphaloom.session import written, written_by
 from alphaloom.sources.bar_files import load_bar_lines
 from alphaloom.sources.tables import (
     read_bar_lines,
@@ -64,8 +64,8 @@ class ResearchContext:
 
     @cached_property
     def bars(self) -> DataFrame:
-        """Consolidated bars, written because market and features both read them."""
-        return written(self.latest_bars, "bars")
+        """Consolidated bars, written because market and features both read them, ticker by ticker."""
+        return written_by(self.latest_bars, "bars", "symbol", "date")
 
     @cached_property
     def market(self) -> DataFrame:
@@ -80,10 +80,15 @@ class ResearchContext:
     def features(self) -> DataFrame:
         return build_features(self.clean_bars, self.market)
 
+    @cached_property
+    def split_rows(self) -> DataFrame:
+        """Features with row_no, split and in_tail columns, as a plan for jobs that read them once."""
+        return chrono_split(self.features)
+
     @cached_property
     def split(self) -> DataFrame:
-        """Features with row_no, split and in_tail columns."""
-        return written(chrono_split(self.features), "split")
+        """The same, written for jobs that read it several times."""
+        return written(self.split_rows, "split")
 
     @cached_property
     def traded(self) -> DataFrame:

@@ -22,6 +22,8 @@ from alphaloom.operators.split import (
     walk_forward_split,
 )
 from alphaloom.plans.context import ResearchContext
+from alphaloom.schema import FULL_FEATURES
+from alphaloom.session import written
 
 
 def market_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def lag_screen_by_symbol_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_test_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker: row number, train/test split and backtest-tail flag of each feature row."""
-    return split_table(ResearchContext(spark, tables_dir).split)
+    return split_table(ResearchContext(spark, tables_dir).split_rows)
 
 
 def walk_forward_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training label counts and balanced class weights."""
-    return class_balance(ResearchContext(spark, tables_dir).train_rows())
+    return class_balance(ResearchContext(spark, tables_dir).split_rows.where("split = 'train'"))
 
 
 def scale_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,14 +73,20 @@ def scale_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scale_features(ResearchContext(spark, tables_dir).split)
 
 
+def _train_features(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Some columns of the training rows, written because the correlations read them twice."""
+    train = ResearchContext(spark, tables_dir).split_rows.where("split = 'train'")
+    return written(train.select(*columns), "train-rows")
+
+
 def feature_corr_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson matrix of the ten features on pooled, unscaled training rows."""
-    return feature_corr(ResearchContext(spark, tables_dir).train_rows())
+    return feature_corr(_train_features(spark, tables_dir, FULL_FEATURES))
 
 
 def target_corr_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features ranked by correlation with next-day excess return on training rows."""
-    return target_corr(ResearchContext(spark, tables_dir).train_rows())
+    return target_corr(_train_features(spark, tables_dir, [*FULL_FEATURES, "target_alpha"]))
 
 
 def approx_market_breadth_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def research_run_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     portfolios = write_table(portfolios, f"{out}/portfolios")
     model = bt.winner(portfolios)
     winner = ledger.where(F.col("model") == model)
-    write_table(bt.symbol_summary(ledger, ctx.market, model), f"{out}/symbol_summary")
+    write_table(bt.symbol_summary(winner, ctx.market), f"{out}/symbol_summary")
     write_table(ev.signal_overlay(winner), f"{out}/signal_overlay")
     write_table(ev.underwater_curves(winner), f"{out}/underwater_curves")
     write_table(ev.calibration_points(winner), f"{out}/calibration_points")

@@ -76,9 +76,7 @@ def portfolio_curves(scores: DataFrame) -> DataFrame:
 
 def symbol_summary(scores: DataFrame, pairs: DataFrame, market: DataFrame) -> DataFrame:
     """The winner's per-ticker annual return and terminal excess, plus the portfolio row."""
-    ledger = written(backtest_ledger(scores), "ledger")
-    model = bt.winner(bt.compare_portfolios(ledger, pairs))
-    return bt.symbol_summary(ledger, market, model)
+    return bt.symbol_summary(winner_ledger(scores, pairs), market)
 
 
 def variant_metrics(ledger: DataFrame, variant: str, model: int | None) -> DataFrame:
@@ -104,45 +102,32 @@ def ablate_regime(scores: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def execution_lag_comparison(scores: DataFrame, lags=EXECUTION_LAGS) -> DataFrame:
-    """Portfolio results per model with same-day and next-day execution.
-
-    The tail rows are replicated once per lag and backtested in one plan.
-    """
-    grid = tail(scores).withColumn(
-        "execution_lag", F.explode(F.array(*[F.lit(int(x)).cast("int") for x in lags]))
+    """Portfolio results per model with same-day and next-day execution."""
+    return _grid(scores, [{"execution_lag": lag} for lag in lags]).select(
+        "model", "execution_lag", "annual_return", "sharpe", "max_drawdown", "final_equity"
     )
-    ledger = bt.backtest(grid, execution_lag="execution_lag", lags=lags, keys=("model", "execution_lag"))
-    metrics = bt.curve_metrics(bt.portfolio_curve(ledger, ("model", "execution_lag")), ("model", "execution_lag"))
-    return metrics.select("model", "execution_lag", "annual_return", "sharpe", "max_drawdown", "final_equity")
 
 
 def cost_sensitivity(scores: DataFrame, costs=COST_GRID) -> DataFrame:
     """Portfolio results per model over a grid of per-side costs, with trade counts."""
-    grid = tail(scores).withColumn("cost", F.explode(F.array(*[F.lit(float(c)) for c in costs])))
-    keys = ("model", "cost")
-    ledger = written(bt.backtest(grid, cost="cost", keys=keys), "ledger")
-    trades = ledger.groupBy(*keys).agg(F.sum("trade").cast("bigint").alias("trades"))
-    metrics = bt.curve_metrics(bt.portfolio_curve(ledger, keys), keys)
-    return metrics.join(trades, list(keys)).select(
+    return _grid(scores, [{"cost": float(cost)} for cost in costs]).select(
         "model", "cost", "trades", "final_equity", "annual_return", "sharpe"
     )
 
 
 def threshold_grid(scores: DataFrame, bulls=THRESHOLD_GRID, bears=THRESHOLD_GRID) -> DataFrame:
     """Portfolio results per model over a grid of bull and bear thresholds."""
-    points = [F.struct(F.lit(float(b)).alias("bull"), F.lit(float(r)).alias("bear")) for b in bulls for r in bears]
-    grid = tail(scores).withColumn("_g", F.explode(F.array(*points))).select(
-        "*", F.col("_g.bull").alias("bull"), F.col("_g.bear").alias("bear")
-    ).drop("_g")
-    keys = ("model", "bull", "bear")
-    ledger = written(bt.backtest(grid, bull="bull", bear="bear", keys=keys), "ledger")
-    long_share = ledger.groupBy(*keys).agg(F.avg(F.col("signal").cast("double")).alias("long_share"))
-    metrics = bt.curve_metrics(bt.portfolio_curve(ledger, keys), keys)
-    return metrics.join(long_share, list(keys)).select(
+    return _grid(scores, [{"bull": float(bull), "bear": float(bear)} for bull in bulls for bear in bears]).select(
         "model", "bull", "bear", "annual_return", "sharpe", "max_drawdown", "long_share"
     )
 
 
+def _grid(scores: DataFrame, points: list[dict[str, float]]) -> DataFrame:
+    """Portfolio metrics per model and grid point; only one row per model, point and day is written."""
+    days = written(bt.grid_days(tail(scores), points), "grid-days")
+    return bt.grid_metrics(days, ["model", *points[0]])
+
+
 def compare_classifiers(scores: DataFrame, pairs: DataFrame) -> DataFrame:
     return ev.compare_classifiers(test_rows(scores), pairs)
 
@@ -156,10 +141,13 @@ def per_symbol_classifier_metrics(scores: DataFrame) -> DataFrame:
 
 
 def winner_ledger(scores: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The winning model's ledger (the winner is one scalar chosen on the full ledger)."""
-    ledger = written(backtest_ledger(scores), "ledger")
-    model = bt.winner(bt.compare_portfolios(ledger, pairs))
-    return ledger.where(F.col("model") == model)
+    """The winning model's ledger; without a winner it is empty.
+
+    The choice is one row that the same plan joins: nothing goes through the driver, and only the
+    winner's rows are backtested in full.
+    """
+    best = compare_portfolios(scores, pairs).where("is_best").select("model")
+    return backtest_ledger(scores.join(F.broadcast(best), "model", "left_semi"))
 
 
 def signal_overlay(scores: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -62,3 +62,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     count on the next run, in the same session too.
     """
     return write_table(df, f"{work_dir(df.sparkSession, name)}/{name}")
+
+
+def written_by(df: DataFrame, name: str, key: str, *sort_by: str) -> DataFrame:
+    """Like :func:`written`, but in buckets of ``key`` that are sorted by ``sort_by``.
+
+    Windows, aggregates and joins by ``key`` then read the table without a shuffle.  Spark knows of
+    buckets through its catalog only, so the table is listed there while it is opened.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key, *sort_by)
+    writer.option("path", f"{work_dir(spark, name)}/{name}").saveAsTable(table)
+    try:
+        return spark.table(table).select(*df.columns)
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # its files stay
