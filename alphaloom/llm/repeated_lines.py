@@ -32,6 +32,8 @@ from alphaloom.llm.texts import LOWER_ASCII, stage
 #: Larger ones are left out: all lines are then looked up exactly.
 SHARDS = 64
 FILTER_BYTES = 128 << 20
+#: A line with this share of all repeated ones goes to every task.
+FREQUENT_SHARE = 1e-4
 BATCH_ROWS = 20_000
 WHITE_SPACE = b" \t\n\x0b\f\r"
 CONTINUATION = bytes(range(0x80, 0xC0))  # bytes of UTF-8 that don't start a code point
@@ -275,11 +277,19 @@ def clean(index: LineIndex, documents: DataFrame) -> DataFrame:
     if index.filters is not None:
         passed = _perhaps_repeated(_union(index.references), index.filters)
         held = stage(_held(passed), "repeated-lines")
-        keeper = held.groupBy("key").agg(F.sum("held").alias("documents"), F.max("doc_id").alias("keeper"))
-        lost = held.join(keeper.where(F.col("documents") >= index.min_documents), "key").where(
-            ~F.col("doc_id").eqNullSafe(F.col("keeper"))
+        lines = held.groupBy("key").agg(F.sum("held").alias("documents"), F.max("doc_id").alias("keeper"))
+        keepers = stage(lines.where(F.col("documents") >= index.min_documents), "line-keepers")
+        total = keepers.agg(F.sum("documents")).first()[0] or 0
+        # Every task gets the most frequent lines, of which there are 1 / FREQUENT_SHARE at most.
+        # The others are few enough each to meet their documents in one task.
+        frequent = F.col("documents") >= max(2, FREQUENT_SHARE * total)
+        known = keepers.where(frequent).select("key", F.col("keeper").alias("first"), F.lit(True).alias("frequent"))
+        marked = held.join(F.broadcast(known), "key", "left")
+        rest = marked.where("frequent is null").select("doc_id", "key").join(keepers.where(~frequent), "key")
+        lost = marked.where("frequent").select("doc_id", "key", F.col("first").alias("keeper")).unionByName(
+            rest.select("doc_id", "key", "keeper")
         )
-        dropped = lost.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("key").alias("keys"))
+        dropped = lost.where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("key").alias("keys"))
     min_chars = index.min_chars
 
     def drop(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
