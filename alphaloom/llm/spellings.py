@@ -15,7 +15,9 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,25 +114,54 @@ def prefix_and_pivots(word: str, frequency: dict[str, int]) -> tuple[tuple[int,
     return last, prefix, best[-1][-1][1]
 
 
+def places_behind(word: str, at: int, rests: Iterable[int]) -> Iterator[str]:
+    """Keys shared by words that are equal up to the gram at ``at``, with one edit behind it.
+
+    ``rests`` are lengths of the text behind the gram in the word that asks.  The edit spares one
+    half of it, which belongs to the key.
+    """
+    start = at + GRAM
+    for rest in rests:
+        half = rest // 2
+        yield f"<{word[: start + half]}"
+        yield f"<{word[:start]}~{word[len(word) - (rest - half) :]}"
+
+
+def places_before(word: str, at: int, rests: Iterable[int]) -> Iterator[str]:
+    """The same for words that are equal from the gram at ``at`` on, with one edit before it."""
+    for rest in rests:
+        half = rest // 2
+        yield f"{word[max(0, at - (rest - half)) :]}>"
+        yield f"{word[:half]}~{word[at:]}>"
+
+
 def _index_keys(words: DataFrame, frequency: dict[str, int]) -> DataFrame:
-    """(word, n, pivot, key): the places where words can meet, from their pivots and their prefixes."""
+    """(word, n, pivot, key): the places where words can meet, from their pivots and their prefixes.
+
+    Keys are hashed: a collision only adds a candidate.
+    """
+
+    def lengths(rest: int) -> range:
+        return range(max(0, rest - EDITS), rest + EDITS + 1)
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True):
+            rows, pivots, hashes = [], [], []
+            for row, word in enumerate(batch["word"].to_pylist()):
                 _, prefix, (first, second) = prefix_and_pivots(word, frequency)
-                rows.append((word, n, True, "<" + word[: first + GRAM]))
-                rows.append((word, n, True, ">" + word[second:]))
-                for at in prefix:
-                    rows.append((word, n, False, "<" + word[: at + GRAM]))
-                    rows.append((word, n, False, ">" + word[at:]))
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(("word", "n", "pivot", "key"), row, strict=True)) for row in rows],
-                pa.schema([("word", pa.string()), ("n", pa.int64()), ("pivot", pa.bool_()), ("key", pa.string())]),
-            )
-
-    return words.mapInArrow(keys, "word string, n long, pivot boolean, key string")
+                behind = len(word) - GRAM
+                own = {*places_behind(word, first, [behind - first]), *places_before(word, second, [second])}
+                others = {key for at in prefix for key in places_behind(word, at, lengths(behind - at))}
+                others |= {key for at in prefix for key in places_before(word, at, lengths(at))}
+                for pivot, found in ((True, own), (False, others)):
+                    rows += [row] * len(found)
+                    pivots += [pivot] * len(found)
+                    hashes += [xxhash.xxh64_intdigest(key.encode()) for key in found]
+            out = batch.take(pa.array(rows, pa.int64()))
+            key = pa.array(np.array(hashes, np.uint64).view(np.int64))
+            yield pa.RecordBatch.from_arrays([out["word"], out["n"], pa.array(pivots, pa.bool_()), key], ["word", "n", "pivot", "key"])
+
+    return words.mapInArrow(keys, "word string, n long, pivot boolean, key long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
