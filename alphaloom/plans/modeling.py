@@ -47,7 +47,7 @@ SIGNALS_SCHEMA = (
 )
 
 # Columns carried from feature rows into the internal score table.
-_CARRIED = [
+CARRIED = [
     "symbol",
     "date",
     "close",
@@ -69,7 +69,8 @@ class ModelingRun:
         self.spark = ctx.spark
         self.out_dir = out_dir
 
-    def _out(self) -> str:
+    def out(self) -> str:
+        """The folder of the run's models and tables."""
         if self.out_dir is None:
             self.out_dir = work_dir(self.spark, "models")
         return self.out_dir
@@ -90,10 +91,10 @@ class ModelingRun:
     def save_models(self) -> None:
         """Write the fitted models, and the scaling that their features need, to the output folder."""
         for name, model in self.fitted.items():
-            PipelineModel([model]).write().overwrite().save(f"{self._out()}/models/{name}")
+            PipelineModel([model]).write().overwrite().save(f"{self.out()}/models/{name}")
         stats = fit_scaler(self.ctx.train_rows(), FULL_FEATURES)
         rows = [(feature, mean, std) for feature, (mean, std) in stats.items()]
-        write_table(self.spark.createDataFrame(rows, "feature string, mean double, std double"), f"{self._out()}/scaler")
+        write_table(self.spark.createDataFrame(rows, "feature string, mean double, std double"), f"{self.out()}/scaler")
 
     @staticmethod
     def z(cols: list[str]) -> list[str]:
@@ -141,7 +142,7 @@ class ModelingRun:
         A side that is not fitted gives NULL in its column (``prob`` or
         ``pred_alpha``), so comparisons of one kind train only that kind.
         """
-        out = self._out()
+        out = self.out()
         pairs = self.ctx.model_pairs.select("pair_order", "classifier", "regressor").collect()
         pairs = sorted(pairs, key=lambda r: r["pair_order"])
         test = ml.assemble(self.test(self.full), self.z(FULL_FEATURES))
@@ -171,7 +172,7 @@ class ModelingRun:
             parts.append(
                 scored.select(
                     F.lit(int(p["pair_order"])).cast("bigint").alias("model"),
-                    *_CARRIED,
+                    *CARRIED,
                     prob.alias("prob"),
                     pred.alias("pred_alpha"),
                 )
@@ -270,7 +271,7 @@ def basic_feature_ledger(run: ModelingRun, model: int) -> DataFrame:
     basic = run.scaled(BASIC_FEATURES)
     clf = run.classifier(name, BASIC_FEATURES, data=basic)
     tail_rows = basic.where(F.col("in_tail"))
-    probs = ml.predict_probability(clf, tail_rows, run.z(BASIC_FEATURES), _CARRIED)
+    probs = ml.predict_probability(clf, tail_rows, run.z(BASIC_FEATURES), CARRIED)
     rows = probs.withColumns({"model": F.lit(model).cast("bigint"), "pred_alpha": F.lit(None).cast("double")})
     return bt.backtest(rows)
 
@@ -325,7 +326,7 @@ def custom_classifier_backtest(run: ModelingRun, estimator) -> DataFrame:
     """
     z = run.z(FULL_FEATURES)
     model = ml.fit_own_classifier(estimator, run.train(run.full), z)
-    rows = ml.predict_margin(model, run.full.where("in_tail"), z, _CARRIED)
+    rows = ml.predict_margin(model, run.full.where("in_tail"), z, CARRIED)
     rows = minmax_score(rows, by=["symbol"]).withColumn("prob", F.coalesce("prob", "score"))
     return bt.backtest(rows, keys=(), carry=["margin"]).select(
         "symbol", "date", "margin", "prob", "market_regime", "daily_return", "signal", "trade", "net_return", "equity"

@@ -20,7 +20,7 @@ from alphaloom.functions.columns import sharpe
 from alphaloom.operators import backtest as bt
 from alphaloom.operators import evaluation as ev
 from alphaloom.schema import COST_PER_SIDE
-from alphaloom.session import written
+from alphaloom.session import work_dir, write_table, written
 
 SCORE_COLUMNS = [
     "model",
@@ -128,6 +128,74 @@ def _grid(scores: DataFrame, points: list[dict[str, float]]) -> DataFrame:
     return bt.grid_metrics(days, ["model", *points[0]])
 
 
+def signal_agreement(scores: DataFrame, pairs: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Per ticker and day of the tail, how many models say long, and how a majority vote would do.
+
+    The vote is long when more than half of the models are, and trades like any model.  The
+    portfolio metrics of the vote and of the winner are written to ``<out_dir>/portfolios``.
+    """
+    out = out_dir or work_dir(scores.sparkSession, "signal-agreement")
+    ledger = written(backtest_ledger(scores), "ledger")
+    models = ledger.select("model").distinct().count()
+    best = bt.compare_portfolios(ledger, pairs).where("is_best").select("model", "is_best")
+    days = ledger.join(F.broadcast(best), "model", "left").groupBy("symbol", "date").agg(
+        F.sum("signal").cast("int").alias("votes"),
+        *[F.first(c).alias(c) for c in ("daily_return", "market_return", "market_regime")],
+        F.max(F.when(F.col("is_best"), F.col("signal"))).alias("winner_signal"),
+        F.max(F.when(F.col("is_best"), F.col("equity"))).alias("winner_equity"),
+    )
+    vote = days.withColumn("prob", (2 * F.col("votes") > models).cast("double"))
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    found = bt.backtest(vote, fixed_threshold=0.5, keys=(), carry=["votes", "winner_signal", "winner_equity"])
+    found = written(
+        found.select(
+            "symbol",
+            "date",
+            "votes",
+            "daily_return",
+            F.lead("daily_return").over(by_date).alias("next_return"),
+            F.col("signal").alias("vote_signal"),
+            "winner_signal",
+            F.col("equity").alias("vote_equity"),
+            "winner_equity",
+        ),
+        "votes",
+    )
+    curves = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(f"{rule}_equity").alias("equity")) for rule in ("vote", "winner")])
+    rules = found.select("symbol", "date", F.explode(curves).alias("of")).select("symbol", "date", "of.*").dropna()
+    write_table(bt.curve_metrics(bt.portfolio_curve(rules, ["rule"]), ["rule"]), f"{out}/portfolios")
+    return found
+
+
+def signal_turnover(scores: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per model and month, how often positions change, what that costs, and what positions earned.
+
+    Cost and gain are shares of the portfolio's starting capital.  A position carried over the
+    end of a month is no trade.
+    """
+    ledger = written(backtest_ledger(scores), "ledger")
+    held = F.lag("equity", 1, 1.0).over(Window.partitionBy("model", "symbol").orderBy("date"))
+    tickers = ledger.groupBy("model").agg(F.count_distinct("symbol").alias("tickers"))
+    share = F.col("held") / F.col("tickers")
+    names = pairs.select(F.col("pair_order").alias("model"), "pair_name")
+    months = (
+        ledger.withColumn("held", held)
+        .join(F.broadcast(tickers), "model")
+        .groupBy("model", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if((F.col("trade") == 1) & (F.col("position") == 1)).alias("entries"),
+            F.count_if((F.col("trade") == 1) & (F.col("position") == 0)).alias("exits"),
+            F.sum(F.col("trade") * COST_PER_SIDE * share).alias("cost"),
+            F.sum(F.col("position") * F.col("daily_return") * share).alias("gross_gain"),
+        )
+    )
+    return months.join(F.broadcast(names), "model", "left").select(
+        "model", "pair_name", "month", "rows", "entries", "exits",
+        ((F.col("entries") + F.col("exits")) / F.col("rows")).alias("turnover"), "cost", "gross_gain",
+    )
+
+
 def compare_classifiers(scores: DataFrame, pairs: DataFrame) -> DataFrame:
     return ev.compare_classifiers(test_rows(scores), pairs)
 
@@ -298,6 +366,8 @@ __all__ = [
     "portfolio_curves",
     "round_trips",
     "signal_overlay",
+    "signal_agreement",
+    "signal_turnover",
     "symbol_curve_metrics",
     "symbol_summary",
     "threshold_grid",

@@ -11,7 +11,11 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import functions as F
 
 from alphaloom.operators import backtest as bt
@@ -20,6 +24,8 @@ from alphaloom.operators.market import market_context
 from alphaloom.operators.split import chrono_split
 from alphaloom.operators.features import build_features
 from alphaloom.plans import modeling
+from alphaloom.plans.own_models import OwnPair, compare_with_own_pairs
+from alphaloom.schema import FULL_FEATURES
 from alphaloom.session import work_dir, written
 
 DAYS = 160
@@ -146,3 +152,49 @@ def test_ablation_figures_follow_from_the_scores(ctx):
         days = len({r["date"] for r in rows[name]})
         metrics = modeling.scored.variant_metrics(ledger, name, model).first()
         assert metrics["annual_return"] == pytest.approx((sum(last.values()) / len(last)) ** (252 / days) - 1)
+
+
+class Oracle(Transformer, DefaultParamsWritable, DefaultParamsReadable):
+    """A made-up classifier that gives margins: long where the planted volume is near its mean."""
+
+    def _transform(self, rows):
+        margin = 0.5 - F.abs(vector_to_array("features")[FULL_FEATURES.index("volume")])
+        return rows.withColumn("rawPrediction", array_to_vector(F.array(-margin, margin)))
+
+
+class OracleClassifier(Estimator, DefaultParamsWritable):
+    def _fit(self, rows):
+        return Oracle()
+
+
+def test_an_own_pair_can_win_and_a_copy_of_a_preset_ties(spark, ctx):
+    # Days of gains have a middling volume, others a high or a low one, which no linear model can tell apart.
+    other = F.when(F.dayofmonth("date") % 2 == 0, 1).otherwise(9)
+    day = F.dayofmonth("date").cast("double")  # in place of the features that tell the day's own return
+    planted = ctx.split.withColumns(
+        {
+            "volume": F.when(F.col("daily_return") > 0, 5).otherwise(other).cast("bigint"),
+            "log_ret": day,
+            "relative_strength": day,
+        }
+    )
+    given = SimpleNamespace(
+        **vars(ctx)
+        | {"split": planted, "train_rows": lambda: planted.where("split = 'train'"), "model_pairs": ctx.model_pairs.where("pair_order = 1")}
+    )
+    rows = ml.class_counts(given.train_rows())
+    own = [
+        OwnPair("twin", ml.make_classifier("logistic_classifier", sum(rows)), ml.make_regressor("linear_regressor")),
+        OwnPair("oracle", OracleClassifier(), DecisionTreeRegressor(labelCol="target")),
+    ]
+    run = modeling.ModelingRun(given)
+    found = {r.pair_name: r for r in compare_with_own_pairs(run, own).collect()}
+    assert {name: (r.model, r.is_own) for name, r in found.items()} == {
+        "linear": (1, False), "twin": (2, True), "oracle": (3, True)
+    }
+    metrics = ["accuracy", "precision", "r2", "rows", "annual_return", "sharpe", "max_drawdown"]
+    assert [found["twin"][m] for m in metrics] == pytest.approx([found["linear"][m] for m in metrics])
+    assert found["oracle"].is_best and sum(r.is_best for r in found.values()) == 1
+    # The winner's models and scores are there for later jobs.
+    assert spark.read.parquet(f"{run.out()}/all_scores").where("model = 3").count() == planted.where("split = 'test'").count()
+    assert spark.read.parquet(f"{run.out()}/all_pairs").count() == 3
