@@ -29,6 +29,11 @@ END_OF_DOCUMENT = 0
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space whose pieces depend on what follows a blank, so that a text can't be cut there.
 RUNS_OF_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: White space too long for the pattern, which tries every way to end it.  The last character
+#: before a word is left out: a blank there belongs to the word.
+SPACE = r"[^\S\x1c-\x1f]"  # those four count as white space here, but not in the pattern
+LONG = 10_000
+LONG_SPACE = re.compile(rf"({SPACE}{{{LONG},}}(?={SPACE}(?!{SPACE}).|\Z))", re.DOTALL)
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 400_000
 PIECES_PER_BATCH = 5_000
@@ -45,6 +50,7 @@ class Tokenizer(dict):
         self.encoding = tiktoken.Encoding(
             "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}
         )
+        self.space = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
         self.added = {token: np.array([i], "<u4").tobytes() for token, i in added.items()}
         longest_first = sorted(map(re.escape, added), key=len, reverse=True)
         self.at_added = re.compile(f"({'|'.join(longest_first)})") if added else None
@@ -57,13 +63,19 @@ class Tokenizer(dict):
         return cls.current[1]
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
+        ids = self.encode(piece)
         if len(piece) < 32:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[piece] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        """Ids by the pattern; long white space is a piece of its own."""
+        parts = LONG_SPACE.split(text) if len(text) >= LONG else [text]
+        ids = [(self.space if i % 2 else self.encoding).encode_ordinary(part) for i, part in enumerate(parts)]
+        return b"".join([np.array(x, "<u4").tobytes() for x in ids])
+
     def ids(self, text: str) -> bytes:
         """Token ids of a whole text.  Added tokens in it have their own ids and part the text."""
         if self.at_added is None or not self.at_added.search(text):
@@ -74,7 +86,7 @@ class Tokenizer(dict):
     def plain_ids(self, text: str) -> bytes:
         """Token ids of a text without added tokens.  A blank always starts the piece of the word after it."""
         if RUNS_OF_SPACE.search(text):
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+            return self.encode(text)
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + word] for word in rest])
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -62,3 +64,17 @@ def test_packing_round_trip(spark):
 
 def test_nothing_to_pack(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), os.environ["TOKENIZER_DIR"]).count() == 0
+
+
+def test_long_white_space_has_the_ids_of_the_pattern(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = packing.Tokenizer(packing.read_ranks(folder), {})
+    for space in (" ", "\n", " \n\t"):
+        assert len(tokenizer.ids("a" + space * 1_000_000 + "b")) >= 4_000
+    rng = random.Random(2)
+    parts = ["a", "é", "1", ".", " ", "  ", "\n", "\t", "\u3000", "\xa0", "\x1c", "'s", "    "]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 25))) for _ in range(3_000)]
+    expected = [np.array(tokenizer.encoding.encode_ordinary(text), "<u4").tobytes() for text in texts]
+    monkeypatch.setattr(packing, "LONG", 3)
+    monkeypatch.setattr(packing, "LONG_SPACE", re.compile(packing.LONG_SPACE.pattern.replace("10000", "3"), re.DOTALL))
+    assert [tokenizer.ids(text) for text in texts] == expected
