@@ -16,7 +16,7 @@ ROUNDS = 8
 #: 400 years of the Gregorian calendar are 146,097 days, which is 189 * 773.
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1800-01-01", 189, 773
 
-MAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
+MAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++\.[\w.-]*[\w-]"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 #: Unbroken digits or the groupings printed on cards.  Three more digits can belong to a card of
 #: 19 or be its security code, but not if they begin a telephone or social security number.

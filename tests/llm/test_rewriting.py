@@ -148,3 +148,10 @@ def test_cut_is_minimal():
         source_cost = sum(max(-x, 0) if k else max(x, 0) for k, x in zip(keep, odds, strict=True))
         source_cost += sum(c for a, b, c in edges if keep[a] != keep[b])
         assert abs(source_cost - brute_cut(odds, edges)) < 1e-9
+
+
+def test_mail_addresses_of_any_length(spark):
+    long = "a@b" + ".cd" * 20_000
+    found = pseudonymised(spark, [f"x {long}. y", "me@mail.example.org.", "no@host", "a@b.c"])
+    assert re.fullmatch(r"x \S{5,200}\. y", found[0]) and "mail.example" not in found[1] and found[1].endswith(".")
+    assert found[2] == "no@host" and found[3] != "a@b.c"
