@@ -75,7 +75,7 @@ def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's I-Match fingerprint, and how far it withstands a replaced second half."""
+    """Every document's fingerprint, and how far it withstands a replaced second half."""
     return lexicon_prints.edit_fingerprints(read(spark, tables_dir, "documents"))
 
 

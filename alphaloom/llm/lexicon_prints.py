@@ -1,11 +1,12 @@
-"""I-Match fingerprints: hashes of a document's telling terms under randomised lexicons.
+"""Fingerprints: hashes of a document's telling terms under randomised lexicons.
 
 Terms count when their inverse document frequency lies in a band: neither in so many
 documents that they say nothing, nor in so few that a typo changes the fingerprint.  Each
 of ``LEXICONS`` random orders of the terms defines nested lexicons, each half the size of
 the one before.  A document is hashed, term by term in sorted order, under the smallest of
 them that still holds one of its terms.  Equal texts have equal hashes throughout; after an
-edit, the lexicons that hold none of the changed terms still agree.
+edit, the lexicons that hold none of the changed terms still agree.  Like I-Match this hashes terms
+of a band, but as the smallest lexicon holds one or two of them, the result is a MinHash.
 """
 
 from __future__ import annotations
