@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,33 +46,98 @@ def test_learned_lexicon_finds_held_out_insults(spark):
     assert toxicity.learn_lexicon(table.limit(0).select("text", "toxic")).weights
 
 
-def brute_tree(counts, smallest=0):
-    codes, times = zip(*counts.items(), strict=True)
-    return context_tree.ContextTree(np.array(codes, np.uint64), np.array(times), smallest)
-
-
-def all_depths(text: bytes):
-    counts = {}
-    for code in context_tree.grams([text]):
-        for depth in range(context_tree.DEPTH + 1):
-            key = int(context_tree.at_depth(np.array([code]), depth)[0])
-            counts[key] = counts.get(key, 0) + 1
-    return counts
-
-
-def test_predictions_of_a_context_sum_to_one():
-    tree = brute_tree(all_depths(b"the theme of the thesis\n" * 5))
-    for context in (b"the t", b"zzzzz", b"\n\n\n\nt"):
-        base = sum(c << 8 * (i + 1) for i, c in enumerate(reversed(context)))
-        codes = np.arange(256, dtype=np.uint64) + np.uint64(base)
-        assert np.isclose((10 ** tree.log10(codes)).sum(), 1.0, atol=1e-4)
-
-
-def test_weights_follow_the_kt_recursion():
-    """One binary decision at the root and its contexts, computed by hand."""
-    tree = brute_tree(all_depths(b"abababab\n"))
-    b_after_a = np.array([ord("b") | ord("a") << 8 | ord("b") << 16 | ord("a") << 24], np.uint64)
-    assert 10 ** tree.log10(b_after_a)[0] > 0.3 > 10 ** tree.log10(b_after_a - np.uint64(1))[0]
+def log_kt(zeros, ones):
+    return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+
+
+def brute_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
+    """Context-tree weighting written out: a node is a context and the bits of the byte so far."""
+    depth = context_tree.DEPTH
+
+    def decisions(text):
+        padded = b"\n" * depth + text
+        for i in range(depth, len(padded)):
+            bits = f"{padded[i]:08b}"
+            for k in range(8):
+                yield padded[i - depth : i], bits[:k], int(bits[k])
+
+    counts, longer = defaultdict(lambda: [0, 0]), defaultdict(set)
+    for text in training:
+        for context, prefix, bit in decisions(text):
+            for d in range(depth + 1):
+                counts[context[depth - d :], prefix][bit] += 1
+                if d:
+                    longer[context[depth - d + 1 :], prefix].add((context[depth - d :], prefix))
+
+    @functools.cache
+    def weighted(node):
+        alone = log_kt(*counts[node])
+        if len(node[0]) == depth:
+            return alone
+        return np.logaddexp(alone, sum(map(weighted, longer[node]))) - math.log(2)
+
+    def one(context, prefix, d=0):
+        node = context[depth - d :], prefix
+        zeros, ones = counts[node]
+        estimate = (ones + 0.5) / (zeros + ones + 1)
+        if d == depth or (context[depth - d - 1 :], prefix) not in counts:
+            return estimate
+        stop = math.exp(log_kt(zeros, ones) - math.log(2) - weighted(node))
+        return stop * estimate + (1 - stop) * one(context, prefix, d + 1)
+
+    def log10(context, prefix, bit):
+        p = one(context, prefix) if (b"", prefix) in counts else 0.5
+        return math.log10(p if bit else 1 - p)
+
+    return [sum(log10(*decision) for decision in decisions(text)) for text in texts]
+
+
+@pytest.mark.parametrize("frequent", [2.0**-6, 2.0**-22, 2.0])
+def test_scores_match_brute_force(spark, monkeypatch, frequent):
+    """Whether a gram or word travels with the texts or is joined, and in portions of any size."""
+    monkeypatch.setattr(context_tree, "FREQUENT_GRAMS", frequent)
+    monkeypatch.setattr(context_tree, "FREQUENT_WORDS", frequent)
+    rng = random.Random(5)
+    words = ["the", "theme", "Of", "thésis", "a", "naïve", "\x01", "theses"]
+    texts = {i: rng.choice([" ", "\n\t "]).join(rng.choices(words, k=rng.randint(0, 25))) for i in range(40)}
+    texts |= {40: None, 41: "unheard WORDS words", 42: texts[3]}
+    table = spark.createDataFrame([(t, i, i % 4 == 1, "x") for i, t in texts.items()], "text string, doc_id long, row boolean, id string")
+    found = {r.doc_id: r for r in context_tree.score_texts(table, F.col("row")).collect()}
+    tokens = {i: [w.lower().encode() for w in (t or "").split()] for i, t in texts.items()}
+    streams = {i: b" ".join(t) + b"\n" for i, t in tokens.items()}
+    expected = brute_scores([s for i, s in streams.items() if i % 4 != 1], list(streams.values()))
+    seen = Counter(w for i, t in tokens.items() if i % 4 != 1 for w in [*t, b"\n"])
+    total = sum(seen.values())
+    assert len(found) == len(texts)
+    for (i, own), score in zip(tokens.items(), expected, strict=True):
+        row, own = found[i], [*own, b"\n"]
+        base = sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in own)
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (i % 4 == 1, len(own), sum(w in seen for w in own), total)
+        assert row.base_score == pytest.approx(base) and row.score == pytest.approx(score)
+
+
+def test_contexts_with_the_same_nearest_bytes_stay_together(monkeypatch):
+    monkeypatch.setattr(context_tree, "GRAMS_AT_ONCE", 3)
+    codes = np.sort(np.array([c << 8 | b for c in range(6) for b in range(c + 1)], np.int64))
+    table = pa.table({"gram": codes, "times": codes})
+    portions = [c for c, _ in context_tree._whole_contexts(table.to_batches(max_chunksize=2))]
+    assert np.concatenate(portions).tolist() == codes.tolist() and len(portions) > 2
+    contexts = [set((p >> np.uint64(8)).tolist()) for p in portions]
+    assert sum(map(len, contexts)) == len(set().union(*contexts)) == 6
+
+
+def test_model_grows_with_the_corpus(spark):
+    """Every gram of twice the text is in the model, however rare."""
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abcdefghijklmnop ", k=400)) for _ in range(100)]
+    sizes = []
+    for n in (50, 100):
+        rows = [(t.encode(), False) for t in texts[:n]]
+        model = context_tree.gram_probabilities(spark.createDataFrame(rows, "text binary, held_out boolean"))
+        sizes.append(model.count())
+        expected = {int(c) for t in texts[:n] for c in context_tree.grams([context_tree.as_stream(t.encode().split())])}
+        assert sizes[-1] == len(expected)
+    assert sizes[1] > 1.9 * sizes[0]
 
 
 def test_scores_beat_single_words_on_held_out_texts(spark):
