@@ -37,10 +37,10 @@ SHARED = 3
 FREQUENT_GRAMS = 2.0**-22
 FREQUENT_WORDS = 2.0**-17
 END = b"\n"
-BYTES_AT_ONCE = 3_000_000
-GRAMS_AT_ONCE = 500_000
+BYTES_AT_ONCE = 2_000_000
+GRAMS_AT_ONCE = 150_000
 #: Distinct grams a task holds before it passes its counts on.
-GRAMS_HELD = 4_000_000
+GRAMS_HELD = 2_000_000
 #: Grams are below this number, and ids of words are not.
 ALL_GRAMS = 1 << 8 * (DEPTH + 1)
 
