@@ -5,12 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alphaloom.session import cut_lineage
+from alphaloom.llm.texts import stage
 
+#: A node with one in so many links is busy, so there are at most so many busy nodes.
+BUSY_ONE_IN = 1_000
 
-def _lowest_neighbour(links: DataFrame) -> DataFrame:
-    """Per node, the smallest node among itself and those it links down to."""
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+def _written(df: DataFrame) -> DataFrame:
+    return stage(df, "components")
+
+
+def _join_lowest(links: DataFrame, lowest: DataFrame, count: int) -> DataFrame:
+    """``links`` (node, other), at most ``count``, with the ``lowest`` of their node.
+
+    Busy nodes are joined by broadcast, where their links lie; only the others are shuffled.
+    """
+    busy = links.groupBy("node").count().where(F.col("count") * BUSY_ONE_IN >= count).select("node")
+    marked = links.join(F.broadcast(lowest.join(F.broadcast(busy), "node")), "node", "left")
+    others = marked.where(F.col("lowest").isNull()).drop("lowest").join(lowest, "node")
+    return marked.where(F.col("lowest").isNotNull()).unionByName(others)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +32,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable.  Alternates two steps until nothing
     changes: every node hands its larger neighbours, then its smaller ones, over to the
     smallest node it knows.  Both need only minima per node, which combine before the
-    shuffle, so a node with very many links never gathers them in one task.  Links with a
-    null end or between a node and itself are ignored.
+    shuffle, so a node with very many links never gathers them in one task.  Each step is
+    written as a table, whose size Spark knows.  Links with a null end or between a node and
+    itself are ignored.
     """
-    links = cut_lineage(
+    links = _written(
         links.where("a <> b")
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
@@ -37,15 +51,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = (count, check)
         # Larger neighbours of a node move to the smallest node it knows.
         known = links.union(links.select("low", "low"))
+        lowest = _written(known.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
         upward = links.select(F.col("low").alias("node"), F.col("high").alias("other"))
-        # The minima are written first: joined as a plain table, a node with very many links is
-        # split over several tasks.
-        lowest = cut_lineage(_lowest_neighbour(known).withColumnRenamed("high", "node"))
-        moved = upward.join(lowest, "node").select(F.col("other").alias("high"), F.col("lowest").alias("low"))
+        moved = _written(
+            _join_lowest(upward, lowest, count).select(F.col("other").alias("node"), F.col("lowest").alias("other")).distinct()
+        )
         # Smaller neighbours of a node, and the node itself, move to the smallest of them.
-        joined = moved.join(_lowest_neighbour(moved), "high")
-        links = cut_lineage(
-            joined.select(F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low"))
+        lowest = _written(moved.groupBy("node").agg(F.min("other").alias("lowest")))
+        links = _written(
+            _join_lowest(moved, lowest, count)
+            .select(F.explode(F.array("node", "other")).alias("high"), F.col("lowest").alias("low"))
             .where("high <> low")
             .distinct()
         )

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from alphaloom.llm import exact_copies, simhash
+from alphaloom.llm import components, exact_copies, simhash
 from alphaloom.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, content string, row string"
@@ -106,7 +106,10 @@ def test_one_row_of_each_near_group_stays(spark):
     assert sorted(r.key for r in kept) == ["y", "z"]
 
 
-def test_components_of_a_chain(spark):
+@pytest.mark.parametrize("busy_one_in", [1_000, 3])
+def test_components_of_a_chain(spark, monkeypatch, busy_one_in):
+    """With every node busy, and with none."""
+    monkeypatch.setattr(components, "BUSY_ONE_IN", busy_one_in)
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 95), (95, 93), (7, 7), (None, 1)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == dict.fromkeys(range(41), 0) | dict.fromkeys((90, 93, 95), 90)
