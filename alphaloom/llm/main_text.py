@@ -15,19 +15,21 @@ import math
 import re
 from collections import Counter, deque
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Markup: comments, elements whose content isn't text, declarations, and tags with quoted attributes.
+#: A tag without an end is text, and its search stops at the next '<', so that it stays short.
 #: A head holds no text but its title, so it needn't be closed.  Self-closed elements have no content.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|title|svg|iframe|object|textarea|select)\b"
-    r"(?!/>|(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=[\s\"'])/>)(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"(?!/>|(?:[^<>\"']|\"[^\"]*\"|'[^']*')*(?<=[\s\"'])/>)(?:[^<>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
 )
 #: The end of a self-closed tag's attributes; a slash may also end an unquoted address.
@@ -61,6 +63,8 @@ ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post
 WEIGHTS = {"start": -1.0, "boilerplate": -6.0, "article": 4.0, "links": -4.0, "words": 0.7, "sentence": 0.8}
 #: Cost of separating neighbours that share their parent; it halves with each step between them.
 SMOOTHNESS = 1.0
+#: Less room than this counts as none.
+LEAST_FLOW = 1e-9
 
 
 @dataclass(slots=True)
@@ -191,8 +195,8 @@ def source_side(odds: list[float], edges: list[tuple[int, int, float]]) -> list[
     """Nodes on the source's side of a minimum cut.
 
     ``odds`` are each node's source capacity less its sink capacity; the flow that both
-    allow passes straight through the node and is left out.  Paths with room are saturated,
-    shortest first, until none is left.
+    allow passes straight through the node and is left out.  Each turn saturates all shortest
+    paths with room at once (Dinic's algorithm), until none is left.
     """
     room: list[dict[int, float]] = [{} for _ in odds]
     for a, b, cost in edges:
@@ -200,28 +204,43 @@ def source_side(odds: list[float], edges: list[tuple[int, int, float]]) -> list[
         room[b][a] = room[b].get(a, 0.0) + cost
     supply, demand = [max(x, 0.0) for x in odds], [max(-x, 0.0) for x in odds]
     while True:
-        came = {i: i for i, x in enumerate(supply) if x > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
+        distance = {i: 0 for i, x in enumerate(supply) if x > LEAST_FLOW}
+        starts, queue, ended = list(distance), deque(distance), False
+        while queue:
             node = queue.popleft()
+            ended = ended or demand[node] > LEAST_FLOW
             for other, left in room[node].items():
-                if left > 1e-9 and other not in came:
-                    came[other] = node
-                    if demand[other] > 1e-9:
-                        end = other
-                        break
+                if left > LEAST_FLOW and other not in distance:
+                    distance[other] = distance[node] + 1
                     queue.append(other)
-        if end is None:
-            return [i in came for i in range(len(odds))]
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(supply[path[-1]], demand[end], *(room[a][b] for b, a in zip(path, path[1:], strict=False)))
-        supply[path[-1]] -= flow
-        demand[end] -= flow
-        for b, a in zip(path, path[1:], strict=False):
-            room[a][b] -= flow
-            room[b][a] += flow
+        if not ended:
+            return [i in distance for i in range(len(odds))]
+        ways = {i: list(room[i]) for i in distance}
+        for start in starts:
+            path = [start]
+            while path and supply[start] > LEAST_FLOW:
+                node = path[-1]
+                if demand[node] > LEAST_FLOW:
+                    steps = list(pairwise(path))
+                    flow = min(supply[start], demand[node], *(room[a][b] for a, b in steps))
+                    supply[start] -= flow
+                    demand[node] -= flow
+                    for a, b in steps:
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    full = next((i for i, (a, b) in enumerate(steps) if room[a][b] <= LEAST_FLOW), len(steps))
+                    del path[full + 1 :]
+                    continue
+                while ways[node]:
+                    other = ways[node][-1]
+                    if room[node][other] > LEAST_FLOW and distance.get(other) == distance[node] + 1:
+                        path.append(other)
+                        break
+                    ways[node].pop()
+                else:
+                    path.pop()
+                    if path:
+                        ways[path[-1]].pop()
 
 
 def extract(page: str | None) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -155,3 +156,18 @@ def test_mail_addresses_of_any_length(spark):
     found = pseudonymised(spark, [f"x {long}. y", "me@mail.example.org.", "no@host", "a@b.c"])
     assert re.fullmatch(r"x \S{5,200}\. y", found[0]) and "mail.example" not in found[1] and found[1].endswith(".")
     assert found[2] == "no@host" and found[3] != "a@b.c"
+
+
+def test_unusual_pages_take_seconds_at_most():
+    """Many blocks, and markup that is never closed."""
+    story = "".join(f"<p>{STORY}</p><p>Part {i}</p><p><a href=/{i}>{i}</a></p>" for i in range(7_000))
+    started = time.monotonic()
+    assert main_text.extract(f"<article>{story}</article>").count(STORY) == 7_000
+    main_text.extract(story)
+    for start in ("<", "<a ", "<p", "<a '", '<a b="', "<script ", "<!", "<!--", "</", "<a / "):
+        main_text.extract(start * (1_000_000 // len(start)))
+    assert time.monotonic() - started < 30
+
+
+def test_text_with_an_open_bracket_stays():
+    assert main_text.extract(f"<article><p>Where x <y holds. {STORY}</p></article>") == f"Where x <y holds. {STORY}"
