@@ -60,7 +60,7 @@ COMMENT_NAMES = re.compile(r"(?:^|\s)comment(?:[_-](?:body|content|item|inner|te
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.IGNORECASE)
 
 #: Weights of the classifier, in log odds of being content.
-WEIGHTS = {"start": -1.0, "boilerplate": -6.0, "article": 4.0, "links": -4.0, "words": 0.7, "sentence": 0.8}
+WEIGHTS = {"start": -1.0, "boilerplate": -6.0, "article": 4.0, "links": -4.0, "links in article": -1.5, "words": 0.7, "sentence": 0.8}
 #: Cost of separating neighbours that share their parent; it halves with each step between them.
 SMOOTHNESS = 1.0
 #: Less room than this counts as none.
@@ -179,7 +179,7 @@ def log_odds(block: Block) -> float:
         WEIGHTS["start"]
         + WEIGHTS["boilerplate"] * block.boilerplate
         + WEIGHTS["article"] * block.article
-        + WEIGHTS["links"] * min(1.0, block.linked / len(block.text))
+        + WEIGHTS["links in article" if block.article else "links"] * min(1.0, block.linked / len(block.text))
         + WEIGHTS["words"] * min(math.log(words), 4.0)
         + WEIGHTS["sentence"] * (block.text[-1] in ".!?\"'”")
     )

@@ -171,3 +171,9 @@ def test_unusual_pages_take_seconds_at_most():
 
 def test_text_with_an_open_bracket_stays():
     assert main_text.extract(f"<article><p>Where x <y holds. {STORY}</p></article>") == f"Where x <y holds. {STORY}"
+
+
+def test_list_of_links_in_an_article_stays():
+    links = "".join(f"<li><a href=/{x}>{x}</a></li>" for x in ("Dams", "Floods", "Rivers"))
+    page = f"<nav><ul>{links}</ul></nav><article><h1>Water</h1><p>{STORY}</p><p>{STORY}</p><ul>{links}</ul></article><ul>{links}</ul>"
+    assert main_text.extract(page) == f"Water {STORY} {STORY} Dams Floods Rivers"
