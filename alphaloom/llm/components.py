@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.llm.texts import stage
+from alphaloom.session import cut_lineage
 
 #: A node with one in so many links is busy, so there are at most so many busy nodes.
 BUSY_ONE_IN = 1_000
 
 
-def _written(df: DataFrame) -> DataFrame:
-    return stage(df, "components")
-
-
 def _join_lowest(links: DataFrame, lowest: DataFrame, count: int) -> DataFrame:
     """``links`` (node, other), at most ``count``, with the ``lowest`` of their node.
 
@@ -32,11 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable.  Alternates two steps until nothing
     changes: every node hands its larger neighbours, then its smaller ones, over to the
     smallest node it knows.  Both need only minima per node, which combine before the
-    shuffle, so a node with very many links never gathers them in one task.  Each step is
-    written as a table, whose size Spark knows.  Links with a null end or between a node and
+    shuffle, so a node with very many links never gathers them in one task.  The links
+    of each turn are written as a table, whose size Spark knows.  Links with a null end or between a node and
     itself are ignored.
     """
-    links = _written(
+    links = cut_lineage(
         links.where("a <> b")
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
@@ -51,16 +48,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = (count, check)
         # Larger neighbours of a node move to the smallest node it knows.
         known = links.union(links.select("low", "low"))
-        lowest = _written(known.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
+        lowest = cut_lineage(known.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
         upward = links.select(F.col("low").alias("node"), F.col("high").alias("other"))
-        moved = _written(
+        moved = cut_lineage(
             _join_lowest(upward, lowest, count).select(F.col("other").alias("node"), F.col("lowest").alias("other")).distinct()
         )
         # Smaller neighbours of a node, and the node itself, move to the smallest of them.
-        lowest = _written(moved.groupBy("node").agg(F.min("other").alias("lowest")))
-        links = _written(
+        lowest = cut_lineage(moved.groupBy("node").agg(F.min("other").alias("lowest")))
+        links = stage(
             _join_lowest(moved, lowest, count)
             .select(F.explode(F.array("node", "other")).alias("high"), F.col("lowest").alias("low"))
             .where("high <> low")
-            .distinct()
+            .distinct(),
+            "links",
         )
