@@ -30,8 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     changes: every node hands its larger neighbours, then its smaller ones, over to the
     smallest node it knows.  Both need only minima per node, which combine before the
     shuffle, so a node with very many links never gathers them in one task.  The links
-    of each turn are written as a table, whose size Spark knows.  Links with a null end or between a node and
-    itself are ignored.
+    of each turn are written as a table, whose size Spark knows.  Links with a null end or
+    between a node and itself are ignored.
     """
     links = cut_lineage(
         links.where("a <> b")
