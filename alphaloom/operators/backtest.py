@@ -159,15 +159,19 @@ def grid_days(tail_scores: DataFrame, points: Sequence[dict[str, float]]) -> Dat
     )
 
 
-def grid_metrics(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`curve_metrics` per ``keys`` from :func:`grid_days`, with ``trades`` and ``long_share``."""
+def grid_curve(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`portfolio_curve` per ``keys`` from :func:`grid_days`."""
     whole = Window.partitionBy(*keys)
     running = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    curve = days.select(*keys, "date", (1 + F.sum("change").over(running) / F.sum("started").over(whole)).alias("equity"))
+    return days.select(*keys, "date", (1 + F.sum("change").over(running) / F.sum("started").over(whole)).alias("equity"))
+
+
+def grid_metrics(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`curve_metrics` per ``keys`` from :func:`grid_days`, with ``trades`` and ``long_share``."""
     counts = days.groupBy(*keys).agg(
         F.sum("trades").alias("trades"), (F.sum("longs") / F.sum("rows")).alias("long_share")
     )
-    return curve_metrics(curve, keys).join(counts, list(keys))
+    return curve_metrics(grid_curve(days, keys), keys).join(counts, list(keys))
 
 
 def lagged_signal(lag: Column, lags: Sequence[int], by_date) -> Column:

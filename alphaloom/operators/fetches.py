@@ -7,10 +7,11 @@ always means greatest started_at, then greatest attempt_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.functions.columns import normalize_symbol
+from alphaloom.session import written
 
 
 def distinct_attempts(fetch_log: DataFrame) -> DataFrame:
@@ -54,6 +55,43 @@ def retry_queue(requested: DataFrame, fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def download_plan(requested: DataFrame, window_bars: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """The date ranges to download: unbroken runs of market dates on which a requested ticker has no bar.
+
+    ``window_bars`` holds every ticker's bars in the window of interest; its dates are the market
+    dates.  ``covered_by`` counts the successful attempts whose window included the whole range: above
+    0, the source most likely has nothing there.  A ticker without bars gets one range over all dates.
+    """
+    # One row per trading date: as long as the calendar, whatever the number of tickers.
+    calendar = written(
+        window_bars.select("date").distinct().withColumn("day", F.row_number().over(Window.orderBy("date"))), "calendar"
+    )
+    present = window_bars.join(requested, "symbol", "left_semi").join(F.broadcast(calendar), "date").select("symbol", "day")
+    # A day after the last one closes each ticker's final range.
+    ends = requested.select("symbol", F.lit(calendar.count() + 1).alias("day"))
+    before = F.lag("day", 1, 0).over(Window.partitionBy("symbol").orderBy("day"))
+    gaps = (
+        present.unionByName(ends)
+        .select("symbol", (before + 1).alias("first"), (F.col("day") - 1).alias("last"))
+        .where("first <= last")
+    )
+    for end in ("first", "last"):
+        dates = calendar.select(F.col("day").alias(end), F.col("date").alias("window_start" if end == "first" else "window_end"))
+        gaps = gaps.join(F.broadcast(dates), end)
+    asked = fetch_log.where(F.col("status") == "ok").select(
+        normalize_symbol("requested_symbol").alias("symbol"),
+        F.col("window_start").alias("asked_from"),
+        F.col("window_end").alias("asked_to"),
+        "attempt_id",
+    )
+    whole = (F.col("asked_from") <= F.col("window_start")) & (F.col("asked_to") >= F.col("window_end"))
+    return (
+        gaps.join(asked, "symbol", "left")
+        .groupBy("symbol", "window_start", "window_end", (F.col("last") - F.col("first") + 1).cast("bigint").alias("missing_dates"))
+        .agg(F.count_distinct(F.when(whole, F.col("attempt_id"))).alias("covered_by"))
+    )
+
+
 def reconcile_fetch_counts(fetch_log: DataFrame, lines: DataFrame) -> DataFrame:
     """Compare reported and landed line counts per file, and find unlogged files.
 

@@ -478,7 +478,52 @@ FROM values_ GROUP BY GROUPING SETS ((symbol, feature), (feature))"""
 )
 
 # Job name -> reference SQL, for the jobs whose result the SQL states exactly.
+DOWNLOAD_PLAN_SQL = (
+    "WITH " + BARS_CTE + "," + UNIVERSE_CTE + r""",
+have AS (SELECT symbol, date FROM bars WHERE date BETWEEN DATE '2020-12-31' AND DATE '2025-12-31'),
+calendar AS (SELECT date, row_number() OVER (ORDER BY date) AS day FROM (SELECT DISTINCT date FROM have)),
+absent AS (
+  SELECT u.symbol, c.date, c.day - row_number() OVER (PARTITION BY u.symbol ORDER BY c.date) AS run
+  FROM universe u CROSS JOIN calendar c LEFT JOIN have h ON h.symbol = u.symbol AND h.date = c.date
+  WHERE h.date IS NULL
+),
+runs AS (
+  SELECT symbol, min(date) AS window_start, max(date) AS window_end, count(*) AS missing_dates
+  FROM absent GROUP BY symbol, run
+)
+SELECT r.*, (
+  SELECT count(DISTINCT attempt_id) FROM fetch_log f
+  WHERE f.status = 'ok' AND upper(regexp_replace(f.requested_symbol, '^\s+|\s+$', '', 'g')) = r.symbol
+    AND f.window_start <= r.window_start AND f.window_end >= r.window_end
+) AS covered_by
+FROM runs r"""
+)
+
+PEER_BENCHMARK_SQL = (
+    "WITH " + SPLIT_CTE + "," + TRADED_CTE + r""",
+train AS (SELECT symbol, date, daily_return AS r FROM split WHERE split = 'train'),
+alike AS (
+  SELECT a.symbol, b.symbol AS peer, corr(a.r, b.r) AS similarity
+  FROM train a JOIN traded USING (symbol) JOIN train b ON a.date = b.date AND a.symbol <> b.symbol
+  GROUP BY ALL HAVING count(*) >= 252 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+),
+peers AS (
+  SELECT * FROM alike
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY round(similarity, 12) DESC, peer) <= 10
+),
+moves AS (
+  SELECT p.symbol, f.date, count(*) AS peers, avg(f.daily_return) AS peer_return
+  FROM peers p JOIN features f ON f.symbol = p.peer GROUP BY ALL
+)
+SELECT s.symbol, s.date, s.daily_return, coalesce(m.peers, 0) AS peers, m.peer_return,
+       s.daily_return - m.peer_return AS peer_alpha
+FROM split s JOIN traded USING (symbol) LEFT JOIN moves m ON m.symbol = s.symbol AND m.date = s.date
+WHERE s.split = 'test'"""
+)
+
 REFERENCE_SQL = {
+    "download_plan": DOWNLOAD_PLAN_SQL,
+    "peer_benchmark": PEER_BENCHMARK_SQL,
     "load_bar_lines": LOAD_BAR_LINES_SQL,
     "consolidate_bars": CONSOLIDATE_BARS_SQL,
     "tag_symbol_from_file": TAG_SYMBOL_FROM_FILE_SQL,

@@ -8,10 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alphaloom.operators.bars import select_universe
+from alphaloom.operators.bars import select_universe, trailing_years
 from alphaloom.operators.features import lag_screen, lag_screen_by_symbol
-from alphaloom.operators.fetches import missing_symbols, reconcile_fetch_counts, retry_queue, universe_coverage
+from alphaloom.operators.fetches import (
+    download_plan,
+    missing_symbols,
+    reconcile_fetch_counts,
+    retry_queue,
+    universe_coverage,
+)
 from alphaloom.operators.market import approx_market_breadth, approx_return_quantiles
+from alphaloom.operators.peers import against_peers, most_similar
 from alphaloom.operators.split import (
     class_balance,
     feature_corr,
@@ -23,7 +30,7 @@ from alphaloom.operators.split import (
 )
 from alphaloom.plans.context import ResearchContext
 from alphaloom.schema import FULL_FEATURES
-from alphaloom.session import written
+from alphaloom.session import work_dir, write_table, written, written_by
 
 
 def market_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,6 +118,26 @@ def retry_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retry_queue(ctx.universe, ctx.fetch_log)
 
 
+def download_plan_job(spark: SparkSession, tables_dir: str, as_of: str = "2025-12-31", years: int = 5) -> DataFrame:
+    """The date ranges of a trailing window that each universe ticker still lacks."""
+    ctx = ResearchContext(spark, tables_dir)
+    dates = written(trailing_years(ctx.latest_bars, as_of, years).select("symbol", "date"), "window-dates")
+    return download_plan(ctx.universe, dates, ctx.fetch_log)
+
+
+def peer_benchmark_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Traded tickers' test days beside the ten tickers that moved most like them in training.
+
+    The peers and their similarity are written to ``<out_dir>/peers``.
+    """
+    ctx = ResearchContext(spark, tables_dir)
+    rows = written_by(ctx.split_rows.select("symbol", "date", "daily_return", "split"), "returns", "symbol", "date")
+    near = most_similar(rows.where("split = 'train'"), ctx.traded)
+    near = write_table(near, f"{out_dir or work_dir(spark, 'peers')}/peers")
+    tested = select_universe(rows.where("split = 'test'"), ctx.traded)
+    return against_peers(tested, rows, near)
+
+
 def reconcile_fetch_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported against landed lines per file, and files landed without a logged success."""
     ctx = ResearchContext(spark, tables_dir)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from alphaloom.functions.columns import sharpe
 from alphaloom.operators import backtest as bt
 from alphaloom.operators import evaluation as ev
+from alphaloom.operators import selection
 from alphaloom.schema import COST_PER_SIDE
 from alphaloom.session import work_dir, write_table, written
 
@@ -338,6 +339,18 @@ def classifier_lag_comparison(scores: DataFrame, lags=EXECUTION_LAGS) -> DataFra
     return ev.classifier_lag_comparison(test_rows(scores), lags)
 
 
+def top_alpha_portfolio(scores: DataFrame) -> DataFrame:
+    """Daily results of holding the tenth of all tickers with the highest predicted excess return."""
+    return selection.top_alpha_portfolio(tail(scores))
+
+
+def sharpe_confidence(scores: DataFrame, market: DataFrame, lags=EXECUTION_LAGS) -> DataFrame:
+    """How sure each model's Sharpe ratio and lead over the market are, per execution lag."""
+    days = bt.grid_days(tail(scores), [{"execution_lag": lag} for lag in lags])
+    keys = ["model", "execution_lag"]
+    return selection.sharpe_confidence(bt.grid_curve(days, keys), market, keys)
+
+
 def format_metrics(scores: DataFrame, pairs: DataFrame) -> DataFrame:
     return ev.format_metrics(
         compare_portfolios(scores, pairs),
@@ -365,12 +378,14 @@ __all__ = [
     "per_symbol_classifier_metrics",
     "portfolio_curves",
     "round_trips",
+    "sharpe_confidence",
     "signal_overlay",
     "signal_agreement",
     "signal_turnover",
     "symbol_curve_metrics",
     "symbol_summary",
     "threshold_grid",
+    "top_alpha_portfolio",
     "underwater_curves",
     "variant_metrics",
     "winner_ledger",
