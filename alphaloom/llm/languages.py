@@ -4,7 +4,8 @@ Each piece of evidence gives a likelihood per language, and their logarithms add
 Bayes).  The text speaks through character trigrams, learned from labelled documents.  The
 language declared in the markup and the one named in the address are right with a fixed
 probability.  What is known of the other pages of a host becomes the prior: counts by host,
-smoothed towards those of its domain, which are smoothed towards those of all pages.
+smoothed towards those of its domain, which are smoothed towards those of all pages.  A page's
+own evidence is taken out of these counts, so that it counts only once.
 """
 
 from __future__ import annotations
@@ -29,6 +30,49 @@ DECLARED_RIGHT, ADDRESS_RIGHT = 0.9, 0.8
 TEXT_SHARE, TEXT_MOST = 0.3, 30.0
 #: Pages of a domain that weigh as much as one host's own, and so for all pages and a domain.
 PRIOR_PAGES = 5.0
+#: Address suffixes of the countries (and regions) where a language is spoken by most or by many.
+#: Those that are sold for other uses, such as co, io, me and tv, say nothing.
+SPOKEN_IN = {
+    "ar": "ae bh dz eg iq jo kw lb ma om qa sa tn ye",
+    "bg": "bg",
+    "ca": "ad cat",
+    "cs": "cz",
+    "da": "dk",
+    "de": "at ch de li lu",
+    "el": "cy gr",
+    "en": "au ca gb ie in ng nz uk us za",
+    "es": "ar bo cl cr cu do ec es gt hn mx ni pa pe py sv uy ve",
+    "et": "ee",
+    "fa": "ir",
+    "fi": "fi",
+    "fr": "be ca ch ci fr lu mc sn",
+    "he": "il",
+    "hi": "in",
+    "hr": "hr",
+    "hu": "hu",
+    "id": "id",
+    "is": "is",
+    "it": "ch it sm",
+    "ja": "jp",
+    "ko": "kr",
+    "lt": "lt",
+    "lv": "lv",
+    "nl": "be nl",
+    "no": "no",
+    "pl": "pl",
+    "pt": "ao br mz pt",
+    "ro": "md ro",
+    "ru": "by ru",
+    "sk": "sk",
+    "sl": "si",
+    "sr": "rs",
+    "sv": "fi se",
+    "th": "th",
+    "tr": "tr",
+    "uk": "ua",
+    "vi": "vn",
+    "zh": "cn hk tw",
+}
 
 
 def trigram_slots(text: bytes) -> np.ndarray:
@@ -78,11 +122,18 @@ def learn_trigrams(documents: DataFrame, limit: int = TRAINING_DOCUMENTS) -> dic
     return model
 
 
-def _named(languages: list[str], code: Column, right: float) -> Column:
-    """Log likelihoods of a language code found somewhere; none if the code isn't known."""
+def _named(languages: list[str], codes: Column, right: float) -> Column:
+    """Log likelihoods of the language codes found somewhere; none if no code is known."""
     wrong = (1 - right) / max(len(languages) - 1, 1)
-    logs = [F.when(code == lang, float(np.log(right))).otherwise(float(np.log(wrong))) for lang in languages]
-    return F.when(code.isin(languages), F.array(*logs)).otherwise(F.array(*(F.lit(0.0) for _ in languages)))
+    logs = [F.when(F.array_contains(codes, lang), float(np.log(right))).otherwise(float(np.log(wrong))) for lang in languages]
+    known = F.arrays_overlap(codes, F.array(*map(F.lit, languages)))
+    return F.when(known, F.array(*logs)).otherwise(F.array(*(F.lit(0.0) for _ in languages)))
+
+
+def _spoken(suffix: Column) -> Column:
+    """The languages of the country that an address suffix stands for; empty if it names none."""
+    spoken = [F.when(suffix.isin(places.split()), lang) for lang, places in SPOKEN_IN.items()]
+    return F.array_compact(F.array(*spoken))
 
 
 def _posterior(*evidence: Column) -> Column:
@@ -99,6 +150,9 @@ def _posterior(*evidence: Column) -> Column:
 def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per page: (page_id, url, lang, probability, declared, in_address).
 
+    ``declared`` is the language code in the markup, ``in_address`` the one in the path or else
+    those of the suffix's country, with commas between them; both are empty if there is none.
+
     ``pages`` (page_id, url, html) is read whole; ``documents`` (text, lang) teaches the
     languages.  Without labelled documents, and for null pages without other evidence, the
     prior alone decides, and ``lang`` is null if no language is known.  Repeated rows are
@@ -131,7 +185,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
         host.alias("host"),
         F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"),
         declared.alias("declared"),
-        F.when(in_path.isin(languages), in_path).otherwise(suffix).alias("in_address"),
+        F.when(in_path.isin(languages), F.array(in_path)).otherwise(_spoken(suffix)).alias("in_address"),
         text_evidence("html").alias("text_evidence"),
     )
     judged = stage(
@@ -140,7 +194,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
             F.zip_with(
                 "text_evidence",
                 F.zip_with(
-                    _named(languages, F.col("declared"), DECLARED_RIGHT),
+                    _named(languages, F.array("declared"), DECLARED_RIGHT),
                     _named(languages, F.col("in_address"), ADDRESS_RIGHT),
                     lambda a, b: a + b,
                 ),
@@ -155,20 +209,25 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     hosts = each.groupBy("domain", "host").agg(F.array(*sums).alias("host_pages"))
     add = [F.sum(F.col("host_pages")[i]) for i in range(len(languages))]
     domains = hosts.groupBy("domain").agg(F.array(*add).alias("domain_pages"))
-    overall = np.array(each.agg(F.array(*sums)).first()[0] or [0.0] * len(languages), float) + 1.0
-    share = F.array(*(F.lit(float(x)) for x in overall / overall.sum()))
+    overall = each.agg(F.array(*sums)).first()[0] or [0.0] * len(languages)
+    counted = stage(hosts.join(domains, "domain").select("host", "host_pages", "domain_pages"), "host-languages")
+
+    def others(pages_: Column) -> Column:
+        """Counts without the page itself."""
+        return F.zip_with(pages_, F.col("own"), lambda n, own: F.greatest(n - own, F.lit(0.0)))
 
     def smoothed(pages_: Column, towards: Column) -> Column:
         whole = F.aggregate(pages_, F.lit(0.0), lambda a, b: a + b)
         return F.zip_with(pages_, towards, lambda n, p: (n + PRIOR_PAGES * p) / (whole + PRIOR_PAGES))
 
-    priors = stage(
-        hosts.join(domains, "domain")
-        .withColumn("domain_share", smoothed(F.col("domain_pages"), share))
-        .select("host", F.transform(smoothed(F.col("host_pages"), F.col("domain_share")), lambda p: F.log(p)).alias("prior")),
-        "host-languages",
-    )
-    best = judged.join(priors, "host").withColumn("posterior", _posterior(F.col("evidence"), F.col("prior")))
+    even = F.array(*(F.lit(1 / len(languages)) for _ in languages))
+    best = each.join(counted, "host")
+    prior = even
+    for name, pages_ in (("all", F.array(*map(F.lit, map(float, overall)))), ("domain", F.col("domain_pages")), ("host", F.col("host_pages"))):
+        best = best.withColumn(f"{name}_others", others(pages_))
+        best = best.withColumn(f"{name}_share", smoothed(F.col(f"{name}_others"), prior))
+        prior = F.col(f"{name}_share")
+    best = best.withColumn("posterior", _posterior(F.col("evidence"), F.transform(prior, lambda p: F.log(p))))
     top = F.array_max("posterior")
     names = F.array(*(F.lit(lang) for lang in languages))
     return best.select(
@@ -177,5 +236,5 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
         F.element_at(names, F.array_position("posterior", top).cast("int")).alias("lang"),
         top.alias("probability"),
         "declared",
-        "in_address",
+        F.array_join("in_address", ",").alias("in_address"),
     )

@@ -199,3 +199,49 @@ def test_languages_combine_evidence(spark, limit):
         assert {r.page_id: r.lang for r in found if r.page_id < 5} == {1: "de", 2: "de", 3: "de", 4: "en"}
     else:
         assert all(r.lang is None for r in found)
+
+
+def test_posterior_matches_plain_python(spark):
+    """Every step written out, with the page itself left out of its prior."""
+    texts = {"en": "open today with the others", "ca": "avui obert amb els altres", "de": "heute mit den anderen offen"}
+    documents = spark.createDataFrame([(t, lang, "x") for lang, t in texts.items()], "text string, lang string, host string")
+    pages = [
+        (1, "http://shop.ca/", "<p>Open today"),
+        (2, "http://www.shop.at/", "<p>Menu"),
+        (3, "http://www.shop.at/ca/x", "<html lang=de><p>obert"),
+        (4, "http://m.shop.at/", ""),
+        (5, "http://shop.co.uk/", "<p>offen"),
+        (6, "http://shop.cat/", None),
+        (7, None, "<p>els altres"),
+    ]
+    table = spark.createDataFrame([(*p, "clash") for p in pages], "page_id long, url string, html string, evidence string")
+    found = {r.page_id: r for r in languages.identify_languages(table, documents).collect()}
+    assert found[1].lang == "en" and found[1].in_address == "en,fr" and found[2].lang == "de" and found[6].lang == "ca"
+
+    names = sorted(texts)
+    model = languages.learn_trigrams(documents)
+    named = {1: (None, ["en"]), 2: (None, ["de"]), 3: ("de", ["ca"]), 4: (None, ["de"]), 5: (None, ["en"]), 6: (None, ["ca"]), 7: (None, [])}
+    hosts = {1: "shop.ca", 2: "www.shop.at", 3: "www.shop.at", 4: "m.shop.at", 5: "shop.co.uk", 6: "shop.cat", 7: ""}
+
+    def normal(logs):
+        weights = np.exp(np.array(logs) - max(logs))
+        return weights / weights.sum()
+
+    evidence = {}
+    for page, _, html in pages:
+        slots = languages.trigram_slots(languages.MARKUP.sub(" ", html or "").encode())
+        logs = np.array([0.3 * model[lang][slots].sum() for lang in names])
+        logs = np.maximum(logs - logs.max(), -30.0)
+        declared, address = named[page]
+        for codes, right in (([declared] if declared else [], 0.9), (address, 0.8)):
+            if codes:
+                logs += [math.log(right if lang in codes else (1 - right) / 2) for lang in names]
+        evidence[page] = logs
+    own = {page: normal(logs) for page, logs in evidence.items()}
+    for page, logs in evidence.items():
+        prior = np.full(3, 1 / 3)
+        for level in (lambda h: "", lambda h: ".".join(h.split(".")[-2:]), lambda h: h):
+            others = sum((own[o] for o in own if o != page and level(hosts[o]) == level(hosts[page])), np.zeros(3))
+            prior = (others + 5 * prior) / (others.sum() + 5)
+        expected = normal(logs + np.log(prior))
+        assert found[page].probability == pytest.approx(expected.max()) and found[page].lang == names[expected.argmax()]
