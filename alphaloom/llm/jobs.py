@@ -8,6 +8,8 @@ and ``pages`` (page_id, url, html).
 from __future__ import annotations
 
 import os
+import secrets
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ from alphaloom.session import send_package
 #: Labelled documents with this remainder of a hash of their id are never trained on.
 TOXICITY_FOLDS = 5
 MODEL_FOLDS = 10
+#: Spark hides settings with "secret" in their name from its logs.
+SECRET_SETTING = "alphaloom.pseudonyms.secret"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,9 +84,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced; set ``alphaloom.pseudonyms.key`` to a secret."""
-    key = spark.conf.get("alphaloom.pseudonyms.key", "not a secret")
-    return pseudonyms.pseudonymise(read(spark, tables_dir, "documents"), key)
+    """Every document with its personal data replaced.
+
+    Set ``alphaloom.pseudonyms.secret`` to a secret of your own to get the same pseudonyms in
+    every session.  Without it, the session draws one that nobody knows.
+    """
+    if not spark.conf.get(SECRET_SETTING, None):
+        warnings.warn(f"{SECRET_SETTING} is not set: pseudonyms will differ in other sessions", stacklevel=2)
+        spark.conf.set(SECRET_SETTING, secrets.token_hex(32))
+    return pseudonyms.pseudonymise(read(spark, tables_dir, "documents"), spark.conf.get(SECRET_SETTING))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

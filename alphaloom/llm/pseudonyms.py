@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card, telephone and social security numbers, IPv4 addresses and dates are validated, then
-permuted within their own format by a keyed Feistel network.  Equal values so get equal
+Card, bank account, telephone and social security numbers, IP addresses and dates are validated,
+then permuted within their own format by a keyed Feistel network.  Equal values so get equal
 pseudonyms in every document, different values different ones, and the text still reads
 like a text with a number or date there.  Mail addresses and long hexadecimal secrets have
 no format of fixed size and get a keyed hash instead.  All of it is SQL expressions.
@@ -16,7 +16,9 @@ ROUNDS = 8
 #: 400 years of the Gregorian calendar are 146,097 days, which is 189 * 773.
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1800-01-01", 189, 773
 
-MAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++\.[\w.-]*[\w-]"
+#: Letters of any script, with their accents, and digits.
+WORD = r"\p{L}\p{M}\p{N}_"
+MAIL = rf"(?<![{WORD}.%+-])[{WORD}.%+-]++@[{WORD}-]++\.[{WORD}.-]*[{WORD}-]"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 #: Unbroken digits or the groupings printed on cards.  Three more digits can belong to a card of
 #: 19 or be its security code, but not if they begin a telephone or social security number.
@@ -26,20 +28,56 @@ CARD = (
 )
 SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
+#: Eight groups of hexadecimal digits, or fewer around a double colon.
+ADDRESS_6 = (
+    r"(?<![\w:.])(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}"
+    r"|(?=[A-Fa-f:]*\d)[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:]|\.\d)"
+)
+#: Length of an international bank account number by country.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account_form(length: int, countries: str) -> str:
+    """Unbroken or in groups of four, the last one shorter."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf" ?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
+ACCOUNT = rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_account_form(*form) for form in ACCOUNT_LENGTHS.items())})(?!\w)"
 #: Year first, or day or month first with the year in four digits.
 DATE = (
     r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}-\d{1,2}-\d{4})(?![\w-])"
-    r"|(?<![\w/])(?<!\d\.)\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.)\d{4}(?!\w|[./]\d)"
+    r"|(?<![\w/])(?<!\d\.)(?:\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.)\d{4}|\d{4}(?:/\d{2}/|\.\d{2}\.)\d{2})(?!\w|[./]\d)"
 )
 #: A plus sign and 8 to 15 digits in any grouping.  A blank ends the number after a group of six or
 #: more digits, and before anything that looks like another value.
 ABROAD = (
-    r"(?<![\w+])\+\d(?:(?:(?:(?<![ ()./-]\d{6,12}) (?!\d{4}-\d{2}-\d{2}|\d{1,2}([./-])\d{1,2}\1\d{4}|\d{3}-\d{2}-\d{4}"
+    r"(?<![\w+])\+\d(?:(?:(?:(?<![ ()./-]\d{6,12}) (?!\d{4}[./-]\d{2}[./-]\d{2}|\d{1,2}([./-])\d{1,2}\1\d{4}|\d{3}-\d{2}-\d{4}"
     r"|\d{3}[ .-]\d{3}[ .-]\d{4}|\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}|\d{13}|\d{1,3}\.\d{1,3}\.\d)|[./-]| ?\(|\) ?))?\d){7,14}(?!\w)"
 )
 SECRET = r"(?<!\w)[0-9A-Fa-f]{32,64}(?!\w)"
 #: A number that is all digits can look like a secret, so cards come first.
-ANY = "|".join((MAIL, PHONE, ABROAD, DATE, SOCIAL, CARD, ADDRESS, SECRET))
+ANY = "|".join((MAIL, ACCOUNT, PHONE, ABROAD, DATE, SOCIAL, CARD, ADDRESS_6, ADDRESS, SECRET))
 
 
 #: Country codes of one and two digits; all others have three.
@@ -176,6 +214,62 @@ def _address(key: str, found: Column) -> Column:
     return _let(F.split(found, r"\.").cast("array<int>"), renumber)
 
 
+def _address_6(key: str, found: Column) -> Column:
+    """The provider's two groups stay and the other 96 bits are permuted; all eight are written out."""
+    size = F.lit(1 << 48)
+
+    def groups(text: Column) -> Column:
+        return F.filter(F.split(text, ":"), lambda group: group != "")
+
+    def renumber(parts: Column) -> Column:
+        number = lambda i: F.conv(F.concat(*(F.lpad(parts[i + k], 4, "0") for k in range(3))), 16, 10)
+        mixed = feistel(key, "address 6", number(2), number(5), size, size)
+        digits = lambda m: F.concat(*(F.lpad(F.lower(F.hex(m[p])), 12, "0") for p in ("high", "low")))
+        plain = lambda text: F.regexp_replace(text, "^0{1,3}(?=.)", "")
+        written = lambda text: F.concat_ws(
+            ":", *(plain(F.lower(parts[i])) for i in range(2)), *(plain(text.substr(1 + 4 * i, 4)) for i in range(6))
+        )
+        return _let(_let(mixed, digits), written)
+
+    ends = F.split(found, "::")
+    left, right = groups(ends[0]), F.coalesce(groups(F.get(ends, F.lit(1))), F.array().cast("array<string>"))
+    zeros = F.array_repeat(F.lit("0"), 8 - F.size(left) - F.size(right))
+    return F.when(F.size(left) + F.size(right) <= 8, _let(F.concat(left, zeros, right), renumber)).otherwise(found)
+
+
+def account_remainder(text: Column) -> Column:
+    """Remainder by 97 of digits and letters, where A counts as 10 and Z as 35; 1 for a valid account number."""
+
+    def step(rest: Column, i: Column) -> Column:
+        code = F.ascii(text.substr(i, F.lit(1)))
+        return F.when(code < 65, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), step)
+
+
+def _account(key: str, found: Column) -> Column:
+    """The digits behind the check digits are permuted and new check digits found; letters stay.
+
+    Of more than 20 digits the first ones, which name the bank, stay too.  Check digits that a
+    country has within the number aren't looked after.
+    """
+
+    def renumber(plain: Column) -> Column:
+        country, own = plain.substr(1, 2), plain.substr(F.lit(5), F.length(plain))
+        digits = _digits(own)
+        bank = F.greatest(F.length(digits) - 20, F.lit(0))
+        new = F.concat(digits.substr(F.lit(1), bank), _permuted_digits(key, "account", digits.substr(bank + 1, F.lit(20))))
+
+        def with_check(body: Column) -> Column:
+            check = 98 - account_remainder(F.concat(body, country, F.lit("00")))
+            return _refill(found, F.concat(F.lpad(check.cast("string"), 2, "0"), _digits(body)))
+
+        valid = account_remainder(F.concat(own, plain.substr(1, 4))) == 1
+        return F.when(valid & (F.length(digits) > 1), _let(_refill(own, new), with_check)).otherwise(found)
+
+    return _let(F.replace(found, F.lit(" "), F.lit("")), renumber)
+
+
 def _date(key: str, found: Column) -> Column:
     """A valid date between 1800 and 2199 becomes another one; anything else stays.
 
@@ -210,7 +304,7 @@ def _date(key: str, found: Column) -> Column:
             def written(date: Column) -> Column:
                 d, m = (F.when(padded, F.lpad(x, 2, "0")).otherwise(x) for x in (F.dayofmonth(date).cast("string"), F.month(date).cast("string")))
                 return (
-                    F.when(year_first, date.cast("string"))
+                    F.when(year_first, F.replace(date.cast("string"), F.lit("-"), F.lit("/")))
                     .when(month_first, F.concat_ws("/", m, d, F.year(date)))
                     .otherwise(F.concat_ws("/", d, m, F.year(date)))
                 )
@@ -231,8 +325,10 @@ def pseudonym(key: str, found: Column) -> Column:
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     return (
         F.when(found.contains("@"), mail)
+        .when(found.rlike("^[A-Z]{2}[0-9]{2}") & whole(ACCOUNT), _account(key, found))
         .when(whole(DATE), _date(key, found))
         .when(whole(SOCIAL), _refill(found, _permuted_digits(key, "social", _digits(found))))
+        .when(found.contains(":"), _address_6(key, found))
         .when(whole(ADDRESS), _address(key, found))
         .when(whole(PHONE) | found.startswith("+"), _phone(key, found))
         .when(whole(CARD), _card(key, found))

@@ -177,3 +177,49 @@ def test_list_of_links_in_an_article_stays():
     links = "".join(f"<li><a href=/{x}>{x}</a></li>" for x in ("Dams", "Floods", "Rivers"))
     page = f"<nav><ul>{links}</ul></nav><article><h1>Water</h1><p>{STORY}</p><p>{STORY}</p><ul>{links}</ul></article><ul>{links}</ul>"
     assert main_text.extract(page) == f"Water {STORY} {STORY} Dams Floods Rivers"
+
+
+def account_is_valid(number: str) -> bool:
+    plain = number.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_account_numbers_stay_valid_and_linked(spark):
+    accounts = [  # published examples, none of them anyone's
+        "DE89 3704 0044 0532 0130 00",
+        "DE89370400440532013000",
+        "GB82 WEST 1234 5698 7654 32",
+        "FR14 2004 1010 0505 0001 3M02 606",
+        "NO93 8601 1117 947",
+        "BE68 5390 0754 7034",
+        "PL61 1090 1014 0000 0712 1981 2874",
+    ]
+    found = pseudonymised(spark, [f"Pay {a} EUR 100 on 1999-12-31, please" for a in accounts])
+    shape = lambda text: re.sub(r"\d", "0", text)
+    new = []
+    for account, text in zip(accounts, found, strict=True):
+        put = text[4 : 4 + len(account)]
+        assert put != account and shape(put) == shape(account) and account_is_valid(put) and text[4 + len(account) :].startswith(" EUR 100 on ")
+        new.append(put)
+    assert new[0].replace(" ", "") == new[1]
+    same = ["DE89 3704 0044 0532 0130 01", "XX12 3456", "Model AT20 with 20 parts"]
+    assert pseudonymised(spark, same) == same
+
+
+def test_long_internet_addresses(spark):
+    written = ["2001:db8::1", "2001:0DB8:0:0:0:0:0:1", "2001:db8:0:0::1", "2001:db8::2", "fe80::"]  # reserved for examples
+    first, again, third, other, short = pseudonymised(spark, [f"from {a}." for a in written])
+    assert first == again == third != other and re.fullmatch(r"from 2001:db8(:[0-9a-f]{1,4}){6}\.", first)
+    assert re.fullmatch(r"from fe80:0(:[0-9a-f]{1,4}){6}\.", short)
+    same = ["at 12:30:45", "std::string", "abc::def", "1:2:3:4:5:6:7:8:9", "a1::b2::c3", "ratio 3:4"]
+    assert pseudonymised(spark, same) == same
+
+
+def test_mail_addresses_and_dates_in_other_forms(spark):
+    mails = ["jörg.müller@exämple.de", "иван@пример.рф", "用户@例子.中国", "jörg@example.org"]  # made up
+    for mail, text in zip(mails, pseudonymised(spark, [f"An {m}, bitte" for m in mails]), strict=True):
+        assert re.fullmatch(r"An [0-9a-f]{12}@mail\.invalid, bitte", text), mail
+    slashes, dots, hyphens = pseudonymised(spark, ["1980/02/29", "1980.02.29", "1980-02-29"])
+    assert slashes != "1980/02/29" and slashes.replace("/", "-") == dots.replace(".", "-") == hyphens
+    same = ["1981/02/29", "http://a.org/2024/01/15/x", "1980/02.29"]
+    assert pseudonymised(spark, same) == same
