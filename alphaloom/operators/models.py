@@ -1,9 +1,9 @@
 """Model presets and scoring with ``pyspark.ml``.
 
 One model of each preset is fitted on the pooled, scaled training rows of all
-tickers; the ticker is not a feature.  Training is distributed by MLlib
-(histogram aggregation for trees, treeAggregate for the linear solvers), so
-the number of tickers only changes the row count.
+tickers; the ticker is not a feature.  Training is distributed (histograms of
+all rows for :mod:`alphaloom.operators.trees`, MLlib for the linear solvers),
+so the number of tickers only changes the row count.
 
 Presets (names are the registry's classifier and regressor names):
 
@@ -22,7 +22,7 @@ Presets (names are the registry's classifier and regressor names):
   rounds, rate 0.03, depth 5.
 * ``boosted_minleaf_regressor`` - the same with at least 20 rows per leaf.
 
-MLlib boosts with first-order gradients; the boosted presets are therefore
+The trees are boosted with first-order gradients; the boosted presets are therefore
 presets of one algorithm and are not numerically equal to other boosters.
 """
 
@@ -32,20 +32,17 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from alphaloom.operators.trees import BoostedTrees, Forest, Trees
+
 SEED = 42
-CHECKPOINT_INTERVAL = 10
 # Presets fitted at once by :func:`fit_presets`.
 FIT_PARALLELISM = 4
 
@@ -75,47 +72,32 @@ def make_classifier(name: str, rows: int | None = None):
     """A fresh classifier of preset ``name`` reading ``features``, ``label`` and its own weights."""
     if name not in CLASS_WEIGHTING:
         raise KeyError(f"unknown classifier preset {name!r}")
-    common = dict(featuresCol="features", labelCol="label", weightCol=CLASS_WEIGHTING[name])
+    trees = dict(weight=CLASS_WEIGHTING[name], classes=True, seed=SEED)
     if name == "logistic_classifier":
         reg = 1.0 / rows if rows else 0.0
         return LogisticRegression(
             regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            maxIter=100, **common,
+            maxIter=100, featuresCol="features", labelCol="label", weightCol=CLASS_WEIGHTING[name],
         )
     if name == "forest_classifier":
-        return RandomForestClassifier(
-            numTrees=100, maxDepth=5, featureSubsetStrategy="sqrt", seed=SEED, **common
-        )
+        return Forest(100, "label", tried="sqrt", depth=5, **trees)
     if name == "boosted_classifier":
-        return GBTClassifier(
-            maxIter=100, stepSize=0.05, maxDepth=5, maxBins=256, seed=SEED,
-            checkpointInterval=CHECKPOINT_INTERVAL, **common,
-        )
-    return GBTClassifier(
-        maxIter=100, stepSize=0.05, maxDepth=5, maxBins=255, minInstancesPerNode=20, seed=SEED,
-        checkpointInterval=CHECKPOINT_INTERVAL, **common,
-    )
+        return BoostedTrees(100, 0.05, "label", depth=5, bins=256, **trees)
+    return BoostedTrees(100, 0.05, "label", depth=5, bins=255, min_rows=20, **trees)
 
 
 def make_regressor(name: str):
     """A fresh regressor of preset ``name`` reading ``features`` and ``target``."""
-    common = dict(featuresCol="features", labelCol="target")
     if name == "linear_regressor":
-        return LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal", fitIntercept=True, **common)
-    if name == "forest_regressor":
-        return RandomForestRegressor(
-            numTrees=100, maxDepth=5, featureSubsetStrategy="all", seed=SEED, **common
+        return LinearRegression(
+            regParam=0.0, elasticNetParam=0.0, solver="normal", fitIntercept=True, featuresCol="features", labelCol="target"
         )
+    if name == "forest_regressor":
+        return Forest(100, "target", tried="all", depth=5, seed=SEED)
     if name == "boosted_regressor":
-        return GBTRegressor(
-            maxIter=150, stepSize=0.03, maxDepth=5, maxBins=256, seed=SEED,
-            checkpointInterval=CHECKPOINT_INTERVAL, **common,
-        )
+        return BoostedTrees(150, 0.03, "target", depth=5, bins=256, seed=SEED)
     if name == "boosted_minleaf_regressor":
-        return GBTRegressor(
-            maxIter=150, stepSize=0.03, maxDepth=5, maxBins=255, minInstancesPerNode=20, seed=SEED,
-            checkpointInterval=CHECKPOINT_INTERVAL, **common,
-        )
+        return BoostedTrees(150, 0.03, "target", depth=5, bins=255, min_rows=20, seed=SEED)
     raise KeyError(f"unknown regressor preset {name!r}")
 
 
@@ -176,8 +158,10 @@ def fit_estimators(data: DataFrame, estimators: dict, parallelism: int = FIT_PAR
     Fits are submitted from driver threads, as ``CrossValidator(parallelism=...)`` does:
     boosted trees run many short sequential jobs, so concurrent fits keep the executors
     busy.  Every fit is seeded and independent, so the models equal those fitted one by one.
+    Tree learners read ``data`` only twice and keep a smaller form, so for them alone it isn't persisted.
     """
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    if not all(isinstance(estimator, Trees) for estimator in estimators.values()):
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             fit = inheritable_thread_target(data.sparkSession)(lambda estimator: estimator.fit(data))
