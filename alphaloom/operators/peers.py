@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.schema import PERIODS_PER_YEAR
 from alphaloom.session import send_package, written
 
 PEERS = 10
-#: Tickers in a block, about: 256 series of ten years take 5 MB.
-BLOCK = 256
+#: Tickers in a block, about: 1024 series of ten years take 20 MB.
+BLOCK = 1024
 #: Returns that vary by less than this share of their mean square count as constant.
 CONSTANT = 1e-10
 #: Similarities that agree to so many digits are ties.
@@ -42,6 +42,28 @@ def correlations(own: np.ndarray, others: np.ndarray, min_dates: int) -> np.ndar
     return np.where(known, covariance / np.sqrt(np.where(known, spread_a * spread_b, 1.0)), np.nan)
 
 
+def in_blocks(series: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Wanted series and all series with ``own_block`` and ``other_block``, so that each pair meets once.
+
+    Wanted tickers fill blocks of their own, so all series are copied once per ``BLOCK`` wanted
+    tickers, and not once per block of the market.
+    """
+    own = series.join(wanted.select("symbol").distinct(), "symbol", "left_semi")
+    own_blocks, blocks = (max(1, -(-rows.count() // BLOCK)) for rows in (own, series))
+
+    def block(of: int) -> Column:
+        return F.pmod(F.xxhash64("symbol"), F.lit(of)).cast("int")
+
+    def every(of: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(of - 1)))
+
+    others = series.select(*[F.col(c).alias(c) for c in series.columns])
+    return (
+        own.withColumn("own_block", block(own_blocks)).withColumn("other_block", every(blocks)),
+        others.withColumn("other_block", block(blocks)).withColumn("own_block", every(own_blocks)),
+    )
+
+
 def most_similar(
     returns: DataFrame, wanted: DataFrame, peers: int = PEERS, min_dates: int = PERIODS_PER_YEAR
 ) -> DataFrame:
@@ -57,16 +79,7 @@ def most_similar(
         "symbol", F.col("rows.day").alias("days"), F.col("rows.daily_return").alias("returns")
     )
     series = written(series, "series")
-    blocks = max(1, -(-series.count() // BLOCK))
-    block = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
-    # Wanted tickers meet every block of others, and others every block that has wanted ones.
-    own = series.join(wanted.select("symbol").distinct(), "symbol", "left_semi").withColumn("own_block", block)
-    own_blocks = [r[0] for r in own.select("own_block").distinct().collect()]
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    own = own.withColumn("other_block", every_block)
-    others = series.select(*[F.col(c).alias(c) for c in series.columns]).withColumn("other_block", block).withColumn(
-        "own_block", F.explode(F.array(*map(F.lit, own_blocks)).cast("array<int>"))
-    )
+    own, others = in_blocks(series, wanted)
 
     def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:

@@ -94,3 +94,12 @@ def test_confidence_per_curve(spark):
     )
     assert first == second and first[0].sharpe_low < first[0].sharpe < first[0].sharpe_high and first[0].beat_share == 1.0
     assert list(first[1])[1:] == [None] * 4
+
+
+def test_few_wanted_tickers_copy_the_market_once(spark, monkeypatch):
+    monkeypatch.setattr(peers, "BLOCK", 4)
+    market = spark.createDataFrame([(f"T{i}",) for i in range(40)], "symbol string")
+    own, others = peers.in_blocks(market, market.where("symbol in ('T3', 'T17', 'T25')"))
+    assert others.count() == 40
+    met = own.alias("a").join(others.alias("b"), ["own_block", "other_block"]).select("a.symbol", "b.symbol")
+    assert met.count() == met.distinct().count() == 3 * 40
