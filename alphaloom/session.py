@@ -11,12 +11,15 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 import alphaloom
 
+SENDING = threading.Lock()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one if unset.
@@ -87,10 +90,11 @@ def written_by(df: DataFrame, name: str, key: str, *sort_by: str) -> DataFrame:
 
 def send_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per session, so their Python can import it."""
-    context = spark.sparkContext
-    if any(name.startswith("alphaloom-code") for name in map(os.path.basename, context._python_includes)):
-        return
-    folder = os.path.realpath(tempfile.mkdtemp())
-    source = os.path.dirname(os.path.abspath(alphaloom.__file__))
-    archive = shutil.make_archive(f"{folder}/alphaloom-code", "zip", os.path.dirname(source), os.path.basename(source))
-    context.addPyFile(archive)
+    with SENDING:  # models are fitted from several threads
+        context = spark.sparkContext
+        if any(name.startswith("alphaloom-code") for name in map(os.path.basename, context._python_includes)):
+            return
+        folder = os.path.realpath(tempfile.mkdtemp())
+        source = os.path.dirname(os.path.abspath(alphaloom.__file__))
+        archive = shutil.make_archive(f"{folder}/alphaloom-code", "zip", os.path.dirname(source), os.path.basename(source))
+        context.addPyFile(archive)
