@@ -11,6 +11,7 @@ for classes, of log-loss; a forest averages trees of bootstrapped rows.
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -31,6 +32,8 @@ from alphaloom.session import send_package
 
 #: Rows that are worked on at once; their columns fit into a processor's cache.
 BLOCK_ROWS = 1 << 16
+#: Rows whose numbers and amounts are added up as one float.
+JOINED_ROWS = 1 << 14
 #: Values of a feature that stand for all values of a task's rows when bins are chosen.
 POINTS = 2048
 #: Trees of a forest whose sums travel together.
@@ -38,11 +41,14 @@ TREES_AT_ONCE = 20
 #: Boosting rounds after which the scores are derived anew from the binned rows, which keeps lineage short.
 ROUNDS_IN_LINEAGE = 25
 #: How often a bootstrap draws a row (Poisson with mean 1), by a random number of 16 bits.
-DRAWS = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 9)])), (np.arange(1 << 16) + 0.5) / (1 << 16))
+DRAWS = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 9)])), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(float)
 
 
 class Block(NamedTuple):
-    """Some training rows: bins by feature and row, and per row the target, weight and current score."""
+    """Some training rows: bins by feature and row, and per row the target, weight and current score.
+
+    Rows of one weight have it once.
+    """
 
     number: int
     bins: np.ndarray
@@ -59,16 +65,27 @@ class Tree(NamedTuple):
     cut: np.ndarray
     value: np.ndarray
 
-    def leaves(self, bins: np.ndarray, depth: int) -> np.ndarray:
-        """Each row's node ``depth`` levels below the root, counted from the left."""
-        n = bins.shape[1]
-        rows, flat, offset = np.arange(n), bins.ravel(), self.feature * n
-        node = np.zeros(n, np.int64)
+    def leaves(self, columns: np.ndarray, depth: int) -> np.ndarray:
+        """Each row's node ``depth`` levels below the root, counted from the left.
+
+        ``columns`` has a row per feature: bins, or values if ``cut`` holds values too.  Every
+        node compares a whole column, which is faster than looking up each row's own node.
+        """
+        node = np.zeros(columns.shape[1], np.min_scalar_type((1 << depth) - 1))
         for level in range(depth):
-            at = node + ((1 << level) - 1)
-            node = 2 * node + (flat.take(offset.take(at) + rows) > self.cut.take(at))
+            right = np.zeros(len(node), bool)
+            for k in range(1 << level):
+                at = (1 << level) - 1 + k
+                if self.splits[at]:
+                    right |= (node == k) & (columns[self.feature[at]] > self.cut[at])
+            node = node + node + right
         return node
 
+    @property
+    def splits(self) -> np.ndarray:
+        """Whether each node has a split."""
+        return self.cut < (255 if self.cut.dtype == np.uint8 else np.inf)
+
 
 def _summary(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The least of ``values`` and ``POINTS`` evenly ranked ones, with the weight each stands for."""
@@ -118,33 +135,37 @@ def cut_points(rows: DataFrame, bins: int) -> tuple[list[np.ndarray], int]:
     return cuts, round(sum(sum(r["weights"]) for r in found if r["feature"] == 0))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], cuts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Rows (features, target, weight) as binned blocks."""
-    held, size, number = [], 0, TaskContext.get().partitionId() << 32
+def _blocks(batches: Iterable[pa.RecordBatch], cuts: list[np.ndarray], apart: bool) -> Iterator[pa.RecordBatch]:
+    """Rows (features, target, weight) as binned blocks; with ``apart``, the two weights of two classes are kept apart."""
+    held, size, numbers = [], 0, itertools.count(TaskContext.get().partitionId() << 32)
 
-    def block() -> pa.RecordBatch:
+    def blocks() -> Iterator[pa.RecordBatch]:
         x, target, weight = (np.concatenate(part) for part in zip(*held, strict=True))
         bins = np.stack([np.searchsorted(c, x[:, i]).astype(np.uint8) for i, c in enumerate(cuts)])
-        columns = [bins, target.astype(np.float32), weight.astype(np.float32)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([number], pa.int64()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-            ["number", "bins", "target", "weight"],
-        )
+        first = weight == weight[0]
+        two = apart and len(np.unique(weight)) == 2
+        for rows in (first, ~first) if two else (slice(None),):
+            own_weight = weight[rows][:1] if two or first.all() else weight
+            columns = [bins[:, rows], target[rows].astype(np.float32), own_weight.astype(np.float32)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([next(numbers)], pa.int64()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
+                ["number", "bins", "target", "weight"],
+            )
 
     for batch in batches:
         x = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(cuts))
         held.append((x, batch["target"].to_numpy(zero_copy_only=False), batch["weight"].to_numpy(zero_copy_only=False)))
         size += len(x)
         if size >= BLOCK_ROWS:
-            yield block()
-            held, size, number = [], 0, number + 1
+            yield from blocks()
+            held, size = [], 0
     if size:
-        yield block()
+        yield from blocks()
 
 
-def binned(rows: DataFrame, cuts: list[np.ndarray], parts: int) -> RDD:
+def binned(rows: DataFrame, cuts: list[np.ndarray], parts: int, apart: bool) -> RDD:
     """``rows`` (features array, target, weight) as blocks, dealt evenly into ``parts`` partitions."""
-    blocks = rows.mapInArrow(lambda batches: _blocks(batches, cuts), "number long, bins binary, target binary, weight binary")
+    blocks = rows.mapInArrow(lambda batches: _blocks(batches, cuts, apart), "number long, bins binary, target binary, weight binary")
     blocks = blocks.repartition(parts).sortWithinPartitions("number")
     features = len(cuts)
 
@@ -156,29 +177,55 @@ def binned(rows: DataFrame, cuts: list[np.ndarray], parts: int) -> RDD:
     return blocks.rdd.map(opened)
 
 
+def _joined(number: np.ndarray | float, amount: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Per row one float that holds a whole ``number`` above an ``amount``, so that one sum adds up both.
+
+    Amounts are rounded to about a four-millionth of their mean or finer, like the float32
+    values they come from.  Returned with the unit of the numbers and the scale of the amounts.
+    """
+    most = float(np.sum(number)) if np.ndim(number) else number * len(amount)
+    unit = 2.0 ** (52 - int(most).bit_length())
+    scale = 2.0 ** min(1000, np.floor(np.log2(unit / 4 / max(np.abs(amount).sum(), 1e-290))))
+    return np.rint(amount * scale) + number * unit, unit, scale
+
+
 def _sums(blocks: Iterable[Block], trees: list[Tree], depth: int, bins: int, pull: Callable) -> Iterator[np.ndarray]:
-    """Per tree, feature, node of the level and bin: the rows' weight, weighted pull and number."""
-    nodes = 1 << depth
+    """Per tree, feature, node of the level and bin: the rows' weight, weighted pull and number.
+
+    ``pull`` gives a block's targets, its weights and how often each row counts.
+    """
+    cells = bins << depth
     total = None
     for block in blocks:
         if total is None:
-            total = np.zeros((len(trees), 3, len(block.bins), nodes * bins))
+            total = np.zeros((len(trees), 3, len(block.bins), cells))
         for i, tree in enumerate(trees):
-            target, weight, counted = pull(block, i)
-            binned_rows, weight = block.bins, weight.astype(float)
-            if not counted and not weight.all():  # a bootstrap leaves out a third of the rows
-                drawn = np.flatnonzero(weight)
-                binned_rows, target, weight = binned_rows.take(drawn, axis=1), target[drawn], weight[drawn]
-            first_bin = tree.leaves(binned_rows, depth) * bins
+            target, own_weight, times = pull(block, i)
+            even = len(own_weight) == 1
+            at = tree.leaves(block.bins, depth).astype(np.min_scalar_type(cells)) * bins + block.bins
+            weight = times * own_weight.astype(float)
             weighted = target * weight
-            for feature, own in enumerate(binned_rows):
-                at = first_bin + own
-                total[i, 0, feature] += np.bincount(at, weight, nodes * bins)
-                total[i, 1, feature] += np.bincount(at, weighted, nodes * bins)
-                if counted:
-                    total[i, 2, feature] += np.bincount(at, minlength=nodes * bins)
+            numbers = np.zeros((len(block.bins), cells))
+            for start in range(0, at.shape[1], JOINED_ROWS):
+                rows = slice(start, start + JOINED_ROWS)
+                number = times[rows] if np.ndim(times) else times
+                joined, unit, scale = _joined(number, weighted[rows])
+                found = np.empty((len(block.bins), cells))
+                for feature, own in enumerate(at[:, rows]):
+                    found[feature] = np.bincount(own, joined, cells)
+                    if not even:
+                        total[i, 0, feature] += np.bincount(own, weight[rows], cells)
+                whole = np.rint(found * (1 / unit))
+                numbers += whole
+                whole *= unit
+                found -= whole
+                found *= 1 / scale
+                total[i, 1] += found
+            total[i, 2] += numbers
+            if even:
+                total[i, 0] += numbers * float(own_weight[0])
     if total is not None:
-        yield total.reshape(len(trees), 3, -1, nodes, bins)
+        yield total.reshape(len(trees), 3, -1, 1 << depth, bins)
 
 
 class Growth:
@@ -268,22 +315,16 @@ class TreesModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable,
 
 
 def _scorer(content: dict) -> Callable:
-    feature, threshold, value = (np.array(content[c]) for c in ("feature", "threshold", "value"))
-    depth = value.shape[1].bit_length() - 1
+    trees = [Tree(*map(np.array, own)) for own in zip(content["feature"], content["threshold"], content["value"], strict=True)]
     link, classes = content["link"], content["classes"]
 
     @F.arrow_udf("double")
     def score(features: pa.Array) -> pa.Array:
-        x = features.flatten().to_numpy(zero_copy_only=False)
         n = len(features)
-        start = np.arange(n) * (len(x) // max(1, n))
+        columns = np.ascontiguousarray(features.flatten().to_numpy(zero_copy_only=False).reshape(n, -1 if n else 1).T)
         total = np.zeros(n)
-        for own_feature, own_threshold, own_value in zip(feature, threshold, value, strict=True):
-            node = np.zeros(n, np.int64)
-            for level in range(depth):
-                at = node + ((1 << level) - 1)
-                node = 2 * node + (x.take(start + own_feature.take(at)) > own_threshold.take(at))
-            total += own_value.take(node)
+        for tree in trees if n else ():
+            total += tree.value.take(tree.leaves(columns, len(tree.value).bit_length() - 1))
         if link == "logistic":
             total = 1 / (1 + np.exp(-2 * total))
         return pa.array(total.clip(0, 1) if classes else total)  # shares add up to a little more than 1
@@ -294,6 +335,9 @@ def _scorer(content: dict) -> Callable:
 class Trees(Estimator):
     """What boosted trees and forests share: weights, bins and the form of the model."""
 
+    #: Whether rows may change their order, so that those of one weight lie together and need one sum less.
+    weights_apart = True
+
     def __init__(
         self, trees: int, label: str, weight: str | None = None, classes: bool = False,
         depth: int = 5, bins: int = 256, min_rows: int = 1, seed: int = 42,
@@ -311,7 +355,7 @@ class Trees(Estimator):
         )
         cuts, number = cut_points(rows.select("features"), self.bins)
         cores = dataset.sparkSession.sparkContext.defaultParallelism
-        blocks = binned(rows, cuts, min(cores, -(-number // BLOCK_ROWS))).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = binned(rows, cuts, min(cores, -(-number // BLOCK_ROWS)), self.weights_apart).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             trees, gains = self.grow(blocks, len(cuts))
         finally:
@@ -342,7 +386,7 @@ class BoostedTrees(Trees):
         self.link = "logistic" if self.classes else "identity"
 
     def grow(self, blocks: RDD, features: int) -> tuple[list[Tree], np.ndarray]:
-        classes, counted = self.classes, self.min_rows > 1
+        classes = self.classes
         done: list[Tree] = []
         gains, scores, old = [], blocks, None
         for number in range(self.count):
@@ -353,9 +397,9 @@ class BoostedTrees(Trees):
                     target = 4 * target / (1 + np.exp(2 * target * block.score))
                 elif not first:
                     target = target - block.score
-                return target, block.weight, counted
+                return target, block.weight, 1
 
-            growth = Growth(1, self.depth, features, self.min_rows if counted else 0, features, np.random.default_rng(self.seed))
+            growth = Growth(1, self.depth, features, self.min_rows if self.min_rows > 1 else 0, features, np.random.default_rng(self.seed))
             for level in range(self.depth):
                 self.level(scores, growth, level, pull)
                 if old is not None and old is not blocks:
@@ -388,6 +432,7 @@ class Forest(Trees):
     """The mean of trees that each see a bootstrap of the rows and, per node, ``tried`` features."""
 
     link = "identity"
+    weights_apart = False  # a bootstrap draws rows by their place
 
     def __init__(self, trees: int, label: str, tried: str = "all", bins: int = 32, **settings):
         super().__init__(trees, label, bins=bins, **settings)
@@ -401,8 +446,7 @@ class Forest(Trees):
 
             def pull(block: Block, tree: int, start: int = start):
                 random = np.random.default_rng([seed, block.number, start + tree])
-                drawn = DRAWS.take(random.integers(0, 1 << 16, len(block.target), np.uint16))
-                return block.target, block.weight * drawn, False
+                return block.target, block.weight, DRAWS.take(random.integers(0, 1 << 16, len(block.target), np.uint16))
 
             growth = Growth(min(TREES_AT_ONCE, self.count - start), self.depth, features, 0, tried, rng)
             for level in range(self.depth):

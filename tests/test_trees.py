@@ -71,6 +71,28 @@ def test_training_passes_on_sums_and_not_rows(spark):
     assert sizes[0] == sizes[1]
 
 
+@pytest.mark.parametrize("weights", [[1.5], [0.25, 3.0]])
+def test_one_pass_adds_up_numbers_and_amounts_at_once(monkeypatch, weights):
+    """Sums per node and bin equal plain ones, with one addition per row and feature where rows weigh the same."""
+    rng = np.random.default_rng(8)
+    rows = 40_000
+    bins = rng.integers(0, 256, (3, rows)).astype(np.uint8)
+    target, weight = rng.normal(size=rows) ** 3, np.resize(weights, rows if len(weights) > 1 else 1)
+    times = rng.integers(0, 4, rows).astype(float)
+    (tree,) = trees.Growth(1, 1, 3, 0, 3, rng).trees
+    tree.feature[0], tree.cut[0] = 2, 100
+    passed = []
+    count = np.bincount
+    monkeypatch.setattr(np, "bincount", lambda at, *rest: passed.append(len(at)) or count(at, *rest))
+    block = trees.Block(0, bins, target, weight, np.zeros(rows))
+    (sums,) = trees._sums([block], [tree], 1, 256, lambda b, _: (b.target, b.weight, times))
+    assert sum(passed) == rows * 3 * len(weights)
+    for feature, own in enumerate(bins):
+        at = (bins[2] > 100) * 256 + own
+        for found, expected in zip(sums[0, :, feature], (weight * times, weight * times * target, times), strict=True):
+            assert found.ravel() == pytest.approx(count(at, expected, 512), rel=1e-6, abs=1e-3)
+
+
 def test_forest_importances_find_the_signal(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(500, 4))
