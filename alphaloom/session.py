@@ -13,6 +13,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,6 +90,17 @@ def written_by(df: DataFrame, name: str, key: str, *sort_by: str) -> DataFrame:
         spark.sql(f"DROP TABLE {table}")  # its files stay
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for a while; what starts meanwhile keeps it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def send_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per session, so their Python can import it."""
     with SENDING:  # models are fitted from several threads

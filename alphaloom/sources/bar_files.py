@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from alphaloom.functions.columns import normalize_symbol, parse_bar_date, strip_ws
 from alphaloom.schema import BAR_LINES_SCHEMA
+from alphaloom.session import setting
 
 MERGED_SCHEMA = T.StructType(
     [
@@ -109,7 +110,8 @@ def split_bar_lines_to_tables(lines: DataFrame, path: str) -> tuple[DataFrame, D
         "fetched_at",
         MALFORMED,
     )
-    out.write.mode("overwrite").partitionBy("line_status").parquet(path)
+    with setting(lines.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 2):  # else each task sorts its lines
+        out.write.mode("overwrite").partitionBy("line_status").parquet(path)
     return stored_bar_lines(lines.sparkSession, path, out.schema)
 
 

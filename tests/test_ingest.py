@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from alphaloom.plans.context import ResearchContext
 from alphaloom.plans.ingest import (
     MissingTradedFiles,
     consolidate_bars_job,
     drop_incomplete_job,
+    load_bar_lines_job,
     merge_bar_files_job,
     read_traded_files_job,
     traded_without_lines,
@@ -118,3 +120,14 @@ def test_every_missing_traded_ticker_is_named(spark, tmp_path):
         read_traded_files_job(spark, folder, strict=True)
     read_traded_files_job(spark, folder, out_dir=f"{tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out/missing_traded").count() == 70
+
+
+def test_lines_are_split_without_a_sort(spark, small_tables, monkeypatch):
+    """Valid and quarantined lines have a file each open at once, so that no task has to sort its lines in memory."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, during = spark.conf.get(name), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: during.append(int(spark.conf.get(name))) or write(self, *a, **b))
+    load_bar_lines_job(spark, small_tables)
+    assert during == [2]
+    assert spark.conf.get(name) == before
