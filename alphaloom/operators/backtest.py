@@ -107,11 +107,12 @@ def backtest(
     return df.select(*extra, *[c for c in LEDGER_COLUMNS if c in df.columns])
 
 
-def grid_days(tail_scores: DataFrame, points: Sequence[dict[str, float]]) -> DataFrame:
+def grid_days(tail_scores: DataFrame, points: Sequence[dict[str, float | str]]) -> DataFrame:
     """What every day adds to the portfolio of each model under each of several settings.
 
     A point of the grid gives values for some of ``bull``, ``bear``, ``cost`` and
-    ``execution_lag``, as in :func:`backtest`; all points name the same ones.  Points are further
+    ``execution_lag``, as in :func:`backtest`; all points name the same ones, and may carry a name
+    of their own, such as ``rule``.  Points are further
     columns of one window over the tail rows, not copies of the rows.  Only the sums per day are
     then repeated: (model, the point's values, date, change, trades, longs, rows, started), with
     ``started`` the tickers whose first row it is.

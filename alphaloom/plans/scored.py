@@ -20,7 +20,7 @@ from alphaloom.functions.columns import sharpe
 from alphaloom.operators import backtest as bt
 from alphaloom.operators import evaluation as ev
 from alphaloom.operators import selection
-from alphaloom.schema import COST_PER_SIDE
+from alphaloom.schema import BEAR_THRESHOLD, BULL_THRESHOLD, COST_PER_SIDE
 from alphaloom.session import work_dir, write_table, written
 
 SCORE_COLUMNS = [
@@ -295,12 +295,12 @@ def regime_performance(scores: DataFrame, market: DataFrame) -> DataFrame:
 
     Rule 'regime' uses the regime's threshold, rule 'fixed' one threshold in both.
     """
-    rules = {"regime": {}, "fixed": {"fixed_threshold": 0.5}}
-    ledgers = [backtest_ledger(scores, **how).withColumn("rule", F.lit(rule)) for rule, how in rules.items()]
+    rules = {"regime": (BULL_THRESHOLD, BEAR_THRESHOLD), "fixed": (0.5, 0.5)}
+    points = [{"rule": rule, "bull": bull, "bear": bear} for rule, (bull, bear) in rules.items()]
     keys = ["model", "rule"]
-    ledger = written(ledgers[0].unionByName(ledgers[1]), "ledger")
+    days = written(bt.grid_days(tail(scores), points), "regime-days")
     regimes = F.broadcast(market.select("date", "market_regime"))
-    curve = bt.curve_with_drawdown(bt.portfolio_curve(ledger, keys), keys).join(regimes, "date")
+    curve = bt.curve_with_drawdown(bt.grid_curve(days, keys), keys).join(regimes, "date")
     change = F.coalesce("curve_return", F.col("equity") - 1)
     spread = F.stddev_samp("curve_return")
     performance = curve.groupBy(*keys, "market_regime").agg(
@@ -308,12 +308,7 @@ def regime_performance(scores: DataFrame, market: DataFrame) -> DataFrame:
         (F.product(1 + change) - 1).alias("total_return"),
         F.when(F.count("curve_return") >= 2, sharpe(F.avg("curve_return"), spread)).alias("sharpe"),
     )
-    exposure = (
-        ledger.drop("market_regime")
-        .join(regimes, "date")
-        .groupBy(*keys, "market_regime")
-        .agg(F.avg((F.col("position") == 1).cast("double")).alias("exposure"))
-    )
+    exposure = days.join(regimes, "date").groupBy(*keys, "market_regime").agg((F.sum("longs") / F.sum("rows")).alias("exposure"))
     return performance.join(exposure, [*keys, "market_regime"])
 
 

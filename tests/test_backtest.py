@@ -159,3 +159,20 @@ def test_pairs_that_share_a_classifier_stay_apart(spark):
     )
     found = sorted((r.pair_order, r.regressor, r.prob, r.pred_alpha) for r in scored.pair_predictions(scores, pairs).collect())
     assert found == [(1, "x", 0.1, 0.01), (2, "y", 0.2, 0.02)]
+
+
+def test_regimes_are_judged_on_one_row_per_day(spark, monkeypatch):
+    """Both signal rules give the plain ledger's exposure, and no copy of the tickers' rows is written."""
+    scores = spark.createDataFrame(_rows(), SCHEMA).withColumn("in_tail", F.lit(True))
+    market = scores.select("date", "market_regime").distinct()
+    sizes = []
+    keep = scored.written
+    monkeypatch.setattr(scored, "written", lambda df, name: sizes.append(df.count()) or keep(df, name))
+    got = {(r["rule"], r["market_regime"]): r for r in scored.regime_performance(scores, market).collect()}
+    assert sizes == [2 * len(REGIMES)]
+    for rule, how in {"regime": {}, "fixed": {"fixed_threshold": 0.5}}.items():
+        ledger = backtest(scores, **how)
+        final = portfolio_curve(ledger).orderBy(F.desc("date")).first()["equity"]
+        assert math.prod(1 + got[rule, regime]["total_return"] for regime in (0, 1)) == pytest.approx(final)
+        for r in ledger.groupBy("market_regime").agg(F.avg("position").alias("exposure")).collect():
+            assert got[rule, r["market_regime"]]["exposure"] == pytest.approx(r["exposure"])
