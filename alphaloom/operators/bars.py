@@ -58,12 +58,14 @@ def revision_audit(valid_lines: DataFrame) -> DataFrame:
     """Keys whose lines disagree: versions, fetches, close range and the close kept.
 
     Distinct value tuples are counted with NULLs comparing equal (a struct of
-    the values is one countable item even when some fields are NULL).
+    the values is one countable item even when some fields are NULL).  A key's few versions
+    and fetches are kept as sets: distinct counts would make three copies of every line.
     """
-    version = F.struct("open", "high", "low", "close", "volume")
+    # Adding zero makes -0.0 and 0.0 one value.
+    version = F.struct(*[(F.col(c) + F.lit(0.0)).alias(c) for c in PRICE_COLUMNS], "volume")
     per_key = valid_lines.groupBy("symbol", "date").agg(
-        F.count_distinct(version).alias("versions"),
-        F.count_distinct("fetched_at").alias("fetches"),
+        F.size(F.collect_set(version)).cast("bigint").alias("versions"),
+        F.size(F.collect_set("fetched_at")).cast("bigint").alias("fetches"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
         F.max(F.struct(*LINE_PREFERENCE))["close"].alias("kept_close"),

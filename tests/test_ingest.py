@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from alphaloom.operators.bars import revision_audit
 from alphaloom.plans.context import ResearchContext
 from alphaloom.plans.ingest import (
     MissingTradedFiles,
@@ -131,3 +132,15 @@ def test_lines_are_split_without_a_sort(spark, small_tables, monkeypatch):
     load_bar_lines_job(spark, small_tables)
     assert during == [2]
     assert spark.conf.get(name) == before
+
+
+def test_revisions_are_counted_without_copies_of_the_lines(spark, capsys):
+    """A missing price is a version of its own; a negative zero is not.  The lines are made up for the test."""
+    schema = "symbol string, date date, open double, high double, low double, close double, volume long, run_id long, fetched_at timestamp"
+    day, fetched = dt.date(2021, 1, 4), [dt.datetime(2021, 1, n) for n in (5, 6, 7)]
+    lines = [("T1", day, x, 1.0, 1.0, 1.0, 5, 1, fetched[i]) for i, x in enumerate([0.0, -0.0, None])]
+    lines += [("T2", day, x, 1.0, 1.0, 1.0, 5, 1, fetched[0]) for x in (0.0, -0.0)]
+    audit = revision_audit(spark.createDataFrame([*lines, lines[0]], schema))
+    assert [(r["symbol"], r["versions"], r["fetches"]) for r in audit.collect()] == [("T1", 2, 3)]
+    audit.explain()
+    assert "Expand" not in capsys.readouterr().out
