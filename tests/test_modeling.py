@@ -68,6 +68,12 @@ def _ranks_better_than_chance(rows, score) -> bool:
     return wins / (len(ups) * len(downs)) > 0.7
 
 
+def test_scaled_rows_are_not_copied(ctx):
+    """Scaled features come from the written split rows, without a second copy on disk."""
+    scaled = modeling.ModelingRun(ctx).scaled(FULL_FEATURES)
+    assert set(scaled.inputFiles()) == set(ctx.split.inputFiles())
+
+
 def test_margins_are_rescaled_per_ticker_and_probabilities_kept(ctx):
     run = modeling.ModelingRun(ctx)
     margins = modeling.custom_classifier_backtest(run, LinearSVC(weightCol="balanced"))
