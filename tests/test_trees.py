@@ -59,6 +59,24 @@ def test_long_boosting_equals_short_lineage_and_survives_saving(spark, monkeypat
     assert predictions[0] == pytest.approx(predictions[1], abs=1e-6)
 
 
+def test_learners_share_passes_and_equal_those_fitted_alone(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(300, 2))
+    data = _frame(spark, x, x[:, 0] * x[:, 1])
+    learners = {
+        "short": BoostedTrees(2, 0.3, "target", depth=2),
+        "long": BoostedTrees(4, 0.3, "target", depth=2, bins=16),
+        "forest": Forest(3, "target", depth=2),
+    }
+    alone = {name: learner.fit(data)._content for name, learner in learners.items()}
+    passes = []
+    level = trees._level
+    monkeypatch.setattr(trees, "_level", lambda rows, asked: passes.append(len(asked)) or level(rows, asked))
+    together = trees.fit_together(learners, data)
+    assert {name: model._content for name, model in together.items()} == alone
+    assert passes == [3, 3, 2, 2, 1, 1, 1, 1]
+
+
 def test_training_passes_on_sums_and_not_rows(spark):
     """What a task sends to the driver has the same size for ten times the rows."""
     sizes = []
