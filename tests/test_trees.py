@@ -111,6 +111,27 @@ def test_one_pass_adds_up_numbers_and_amounts_at_once(monkeypatch, weights):
             assert found.ravel() == pytest.approx(count(at, expected, 512), rel=1e-6, abs=1e-3)
 
 
+def test_a_level_adds_up_the_smaller_of_two_sisters(monkeypatch):
+    """Below the root at most half of the rows are added up, and the sums of all nodes are right."""
+    rng = np.random.default_rng(11)
+    rows, depth = 5000, 3
+    bins = rng.integers(0, 32, (3, rows)).astype(np.uint8)
+    target = (bins[0] > 20) + 0.5 * (bins[1] > 9) + rng.normal(0, 0.1, rows)
+    weight, times = rng.choice([0.5, 2.0], rows), rng.integers(0, 4, rows).astype(float)
+    block = trees.Block(0, bins, target, weight, np.zeros(rows))
+    growth = trees.Growth(1, depth, 3, 0, 3, rng)
+    passed = []
+    count = np.bincount
+    monkeypatch.setattr(np, "bincount", lambda at, *rest: passed.append(len(at)) or count(at, *rest))
+    for level in range(depth):
+        (whole,) = trees._sums([block], growth.trees, level, 32, lambda b, _: (b.target, b.weight, times))
+        passed.clear()
+        (found,) = trees._sums([block], *growth.level(level, 32, lambda b, _: (b.target, b.weight, times)))
+        assert sum(passed) <= 3 * 2 * rows * (0.55 if level else 1)  # sisters are compared by drawn rows
+        growth.split(level, found)
+        assert growth.sums == pytest.approx(whole, rel=1e-6, abs=1e-2)
+
+
 def test_forest_importances_find_the_signal(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(500, 4))
